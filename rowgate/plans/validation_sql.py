@@ -1,8 +1,9 @@
 """DuckDB statements of what the validation reports return.
 
-They restate the movie rules directly in SQL over the ``movie_rows`` table
-(no rule table, no shared code with the Spark plans), so tests can compare
-the Spark results with an independent statement of the same rules.
+They restate the movie rules directly in SQL over the ``movie_rows`` table,
+with no code shared with the Spark plans, so tests can compare the Spark
+results with an independent statement of the same rules.  Patterns and bounds
+are written out here; only the message texts are looked up in ``field_rules``.
 Every parse is gated by a pattern because DuckDB's casts round fractions.
 """
 
@@ -105,29 +106,33 @@ kinds AS (
   FROM parsed
 )"""
 
+# Message of a failure kind, looked up in the rule table.  A kind whose own
+# message is null takes the first one given among type, range and missing.
+_FALLBACK = {"missing": ("msg_missing", "msg_type", "msg_range"),
+             "type": ("msg_type", "msg_range", "msg_missing"),
+             "range": ("msg_range", "msg_type", "msg_missing")}
+
+_FIELDS = [("Title", "title"), ("Rank", "rank"), ("Year", "year"), ("Runtime (Minutes)", "runtime"),
+           ("Rating", "rating"), ("Votes", "votes"), ("Revenue (Millions)", "revenue"),
+           ("Metascore", "metascore")]
+
+
+def _msg(profile: str, header: str, kind: str) -> str:
+    return (f"(SELECT coalesce({', '.join(_FALLBACK[kind])}) FROM field_rules "
+            f"WHERE dataset = 'movies' AND profile = '{profile}' AND source_column = '{header}' LIMIT 1)")
+
+
+def _msgs_cte() -> str:
+    cols = []
+    for profile, k, m in (("strict", "sk", "sm"), ("lenient", "lk", "lm")):
+        for i, (header, short) in enumerate(_FIELDS, start=1):
+            whens = " ".join(f"WHEN '{kind}' THEN {_msg(profile, header, kind)}" for kind in _FALLBACK)
+            cols.append(f"    CASE {k}_{short} {whens} END AS {m}{i}")
+    return "\nmsgs AS (\n  SELECT *,\n" + ",\n".join(cols) + "\n  FROM kinds\n),\n"
+
+
 # Messages per field under both profiles, then the joined reasons.
-VERDICTS_CTE = """
-msgs AS (
-  SELECT *,
-    CASE WHEN sk_title = 'missing' THEN 'Missing Title' END AS sm1,
-    CASE WHEN sk_rank = 'range' THEN 'Rank must be positive' WHEN sk_rank IS NOT NULL THEN 'Rank is not an integer' END AS sm2,
-    CASE WHEN sk_year = 'range' THEN 'Year out of allowed range' WHEN sk_year IS NOT NULL THEN 'Year is not an integer' END AS sm3,
-    CASE sk_runtime WHEN 'missing' THEN 'Missing Runtime' WHEN 'type' THEN 'Runtime is not an integer' WHEN 'range' THEN 'Runtime out of range 1–400 minutes' END AS sm4,
-    CASE sk_rating WHEN 'missing' THEN 'Missing Rating' WHEN 'type' THEN 'Rating is not a number' WHEN 'range' THEN 'Rating out of range 0–10' END AS sm5,
-    CASE sk_votes WHEN 'missing' THEN 'Missing Votes' WHEN 'type' THEN 'Votes is not an integer' WHEN 'range' THEN 'Votes must be non-negative' END AS sm6,
-    CASE sk_revenue WHEN 'missing' THEN 'Missing Revenue' WHEN 'type' THEN 'Revenue is not a number' WHEN 'range' THEN 'Revenue must be non-negative' END AS sm7,
-    CASE sk_metascore WHEN 'missing' THEN 'Missing Metascore' WHEN 'type' THEN 'Metascore is not an integer' WHEN 'range' THEN 'Metascore out of range 0–100' END AS sm8,
-    CASE WHEN lk_title = 'missing' THEN 'Missing Title' END AS lm1,
-    CASE WHEN lk_rank IS NOT NULL THEN 'Rank invalid (must be positive integer)' END AS lm2,
-    CASE WHEN lk_year IS NOT NULL THEN 'Year out of allowed range (1900-2030)' END AS lm3,
-    CASE WHEN lk_runtime = 'missing' THEN 'Missing Runtime' WHEN lk_runtime IS NOT NULL THEN 'Runtime out of range 1–400 minutes' END AS lm4,
-    CASE WHEN lk_rating = 'missing' THEN 'Missing Rating' WHEN lk_rating IS NOT NULL THEN 'Rating out of range 0–10' END AS lm5,
-    CASE WHEN lk_votes = 'missing' THEN 'Missing Votes' WHEN lk_votes IS NOT NULL THEN 'Votes must be non-negative' END AS lm6,
-    CASE WHEN lk_revenue = 'missing' THEN 'Missing Revenue' WHEN lk_revenue IS NOT NULL THEN 'Revenue must be non-negative' END AS lm7,
-    CASE WHEN lk_metascore = 'missing' THEN 'Missing Metascore' WHEN lk_metascore IS NOT NULL THEN 'Metascore out of range 0–100' END AS lm8
-  FROM kinds
-),
-verdicts AS (
+VERDICTS_CTE = _msgs_cte() + """verdicts AS (
   SELECT *,
     list_filter([sm1, sm2, sm3, sm4, sm5, sm6, sm7, sm8], lambda x: x IS NOT NULL) AS strict_list,
     list_filter([lm1, lm2, lm3, lm4, lm5, lm6, lm7, lm8], lambda x: x IS NOT NULL) AS lenient_list,
