@@ -18,7 +18,7 @@ from rowgate.functions.text import is_blank_lenient, is_blank_strict, strip_text
 from rowgate.operators.projection import clean_projection
 from rowgate.operators.rejects import reject_envelope
 from rowgate.operators.validation import annotate, annotate_profiles
-from rowgate.rules import LENIENT, STRICT, RuleSet, _range_test, rules_from_table
+from rowgate.rules import LENIENT, STRICT, RuleSet, _range_test, rule_sets_from_table
 from rowgate.sources.tables import (
     LENIENT_CLEAN_SCHEMA,
     MOVIE_COLUMNS,
@@ -33,8 +33,7 @@ PROFILES = ("strict", "lenient")
 
 
 def movie_rule_sets(spark: SparkSession, folder: str) -> dict[str, RuleSet]:
-    rules = read_rules(spark, folder)
-    return {p: rules_from_table(rules, "movies", p) for p in PROFILES}
+    return rule_sets_from_table(read_rules(spark, folder), "movies", PROFILES)
 
 
 def _unpivot(df: DataFrame, key: list[str], structs: list[Column]) -> DataFrame:

@@ -115,23 +115,36 @@ def _rule_from_mapping(m: Mapping) -> FieldRule:
 
 
 def rules_from_table(rules: DataFrame, dataset: str, profile: str) -> RuleSet:
-    """Read one dataset's rules under one profile from a rule table.
+    """Read one dataset's rules under one profile from a rule table."""
+    return rule_sets_from_table(rules, dataset, [profile])[profile]
 
-    Rows equal in dataset, profile and source column are copies, so one is kept.
+
+def rule_sets_from_table(rules: DataFrame, dataset: str, profiles: Iterable[str]) -> dict[str, RuleSet]:
+    """Read one dataset's rules under several profiles with a single small collect.
+
+    Rows equal in dataset, profile and source column are copies, so one is
+    kept.  At most ``MAX_RULES`` rows are brought to the driver.
     """
+    profiles = list(profiles)
     picked = (
-        rules.filter((F.col("dataset") == dataset) & (F.col("profile") == profile))
-        .dropDuplicates(["dataset", "profile", "source_column"])
+        rules.filter((F.col("dataset") == dataset) & F.col("profile").isin(profiles))
         .limit(MAX_RULES + 1)
         .collect()
     )
     if len(picked) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules for {dataset}/{profile}")
-    if not picked:
-        raise ValueError(f"no rules for dataset {dataset!r} and profile {profile!r}")
-    fields = tuple(sorted((_rule_from_mapping(r.asDict()) for r in picked),
-                          key=lambda f: f.source_column))
-    return RuleSet(dataset=dataset, profile=profile, fields=fields)
+        raise ValueError(f"more than {MAX_RULES} rules for {dataset}")
+    out = {}
+    for profile in profiles:
+        unique = {}
+        for r in picked:
+            if r["profile"] == profile:
+                unique.setdefault(r["source_column"], r.asDict())
+        if not unique:
+            raise ValueError(f"no rules for dataset {dataset!r} and profile {profile!r}")
+        fields = tuple(sorted((_rule_from_mapping(m) for m in unique.values()),
+                              key=lambda f: f.source_column))
+        out[profile] = RuleSet(dataset=dataset, profile=profile, fields=fields)
+    return out
 
 
 def rules_from_spec(spec: Mapping, profile: str) -> RuleSet:
