@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rowgate.rules import (
     RuleSet,
+    all_pass,
     cell_resolver,
     compile_checks,
     drop_staged,
-    reason_text,
     reasons_array,
+    reasons_text,
     with_checks,
 )
 
@@ -28,12 +29,12 @@ def annotate(records: DataFrame, rule_set: RuleSet, prefix: str = "") -> DataFra
     messages in a second, so each cell is parsed once per row.
     """
     checks = compile_checks(rule_set, cell_resolver(records), tag=prefix)
-    staged = with_checks(records, checks)
-    out = drop_staged(staged.withColumn(f"{prefix}reasons", reasons_array(checks)))
-    return out.withColumns({
-        f"{prefix}error_reason": reason_text(F.col(f"{prefix}reasons")),
-        f"{prefix}is_valid": F.size(F.col(f"{prefix}reasons")) == 0,
+    staged = with_checks(records, checks).withColumns({
+        f"{prefix}reasons": reasons_array(checks),
+        f"{prefix}error_reason": reasons_text(checks),
+        f"{prefix}is_valid": all_pass(checks),
     })
+    return drop_staged(staged)
 
 
 def annotate_profiles(records: DataFrame, rule_sets: Mapping[str, RuleSet]) -> DataFrame:

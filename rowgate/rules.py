@@ -347,12 +347,34 @@ def drop_staged(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("__")])
 
 
+# Verdict expressions avoid higher-order functions (``filter`` with a lambda):
+# those have no generated code, and Spark would then interpret the whole
+# expression tree beneath them, every parse included, row by row.
+
+
 def reasons_array(checks: Iterable[FieldCheck]) -> Column:
     """Messages of failing fields in rule order; an empty array when valid."""
+    empty = F.array().cast("array<string>")
+    msgs = [c.message for c in checks]
+    if not msgs:
+        return empty
+    return F.flatten(F.array(*[F.when(m.isNotNull(), F.array(m)).otherwise(empty) for m in msgs]))
+
+
+def reasons_text(checks: Iterable[FieldCheck]) -> Column:
+    """Messages of failing fields joined with "; " in rule order; "" when valid."""
+    msgs = [c.message for c in checks]
+    if not msgs:
+        return F.lit("")
+    return F.concat_ws(REASON_SEPARATOR, *msgs)
+
+
+def all_pass(checks: Iterable[FieldCheck]) -> Column:
+    """True when no field fails; never null."""
     msgs = [c.message for c in checks]
     if not msgs:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*msgs), lambda m: m.isNotNull())
+        return F.lit(True)
+    return F.coalesce(*msgs).isNull() if len(msgs) > 1 else msgs[0].isNull()
 
 
 def reason_text(reasons: Column) -> Column:
