@@ -27,10 +27,10 @@ STRICT_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 LENIENT_INT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)$"
 # Lenient float: a decimal with optional exponent and optional f/F/d/D suffix.
 LENIENT_FLOAT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
-# Lenient special values, any case, optional sign.
-LENIENT_NAN_PATTERN = r"^(?i)[+-]?nan$"
-LENIENT_POS_INF_PATTERN = r"^(?i)[+]?(inf|infinity)$"
-LENIENT_NEG_INF_PATTERN = r"^(?i)-(inf|infinity)$"
+# Lenient special values, compared in lower case: NaN, inf or Infinity with an optional sign.
+LENIENT_NAN = ("nan", "+nan", "-nan")
+LENIENT_POS_INF = ("inf", "+inf", "infinity", "+infinity")
+LENIENT_NEG_INF = ("-inf", "-infinity")
 
 
 def _col(c: Column | str) -> Column:
@@ -64,45 +64,44 @@ def strict_number(c: Column | str, failing: bool = False) -> Column:
     )
 
 
-def lenient_integer(c: Column | str) -> Column:
-    """Integer part of a decimal text, as a 32-bit integer; null when malformed or too large."""
+def _lenient_whole(c: Column | str, type_name: str) -> Column:
+    """The part before the point of a lenient decimal text, or null when malformed or too large."""
     text = control_trim(c)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
+    whole = F.substring_index(text, ".", 1)
     return F.when(
         text.rlike(LENIENT_INT_PATTERN),
-        F.when(whole.rlike("[0-9]"), whole.try_cast("int")).otherwise(F.lit(0)),
+        # A text like ".5", "-.5" or "." has no digits before the point: its value is 0.
+        F.when(whole.isin("", "+", "-"), F.lit(0).cast(type_name)).otherwise(whole.try_cast(type_name)),
     )
 
 
-def lenient_float(c: Column | str) -> Column:
-    """32-bit float of a decimal text with optional suffix, or NaN/infinity; else null."""
+def _lenient_real(c: Column | str, type_name: str) -> Column:
     text = control_trim(c)
+    lower = F.lower(text)
     decimal = F.regexp_replace(text, "[fFdD]$", "")
     return (
-        F.when(text.rlike(LENIENT_FLOAT_PATTERN), decimal.try_cast("float"))
-        .when(text.rlike(LENIENT_NAN_PATTERN), F.lit(float("nan")).cast("float"))
-        .when(text.rlike(LENIENT_POS_INF_PATTERN), F.lit(float("inf")).cast("float"))
-        .when(text.rlike(LENIENT_NEG_INF_PATTERN), F.lit(float("-inf")).cast("float"))
+        F.when(text.rlike(LENIENT_FLOAT_PATTERN), decimal.try_cast(type_name))
+        .when(lower.isin(*LENIENT_NAN), F.lit(float("nan")).cast(type_name))
+        .when(lower.isin(*LENIENT_POS_INF), F.lit(float("inf")).cast(type_name))
+        .when(lower.isin(*LENIENT_NEG_INF), F.lit(float("-inf")).cast(type_name))
     )
 
 
-def lenient_double(c: Column | str) -> Column:
-    """64-bit variant of lenient_float, for rule data that asks for ``double`` leniently."""
-    text = control_trim(c)
-    decimal = F.regexp_replace(text, "[fFdD]$", "")
-    return (
-        F.when(text.rlike(LENIENT_FLOAT_PATTERN), decimal.try_cast("double"))
-        .when(text.rlike(LENIENT_NAN_PATTERN), F.lit(float("nan")))
-        .when(text.rlike(LENIENT_POS_INF_PATTERN), F.lit(float("inf")))
-        .when(text.rlike(LENIENT_NEG_INF_PATTERN), F.lit(float("-inf")))
-    )
+def lenient_integer(c: Column | str) -> Column:
+    """Integer part of a decimal text, as a 32-bit integer; null when malformed or too large."""
+    return _lenient_whole(c, "int")
 
 
 def lenient_bigint(c: Column | str) -> Column:
     """64-bit variant of lenient_integer."""
-    text = control_trim(c)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
-    return F.when(
-        text.rlike(LENIENT_INT_PATTERN),
-        F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")),
-    )
+    return _lenient_whole(c, "bigint")
+
+
+def lenient_float(c: Column | str) -> Column:
+    """32-bit float of a decimal text with optional suffix, or NaN/infinity; else null."""
+    return _lenient_real(c, "float")
+
+
+def lenient_double(c: Column | str) -> Column:
+    """64-bit variant of lenient_float, for rule data that asks for ``double`` leniently."""
+    return _lenient_real(c, "double")

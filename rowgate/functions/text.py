@@ -27,7 +27,7 @@ UNICODE_WHITESPACE = (
 WHITESPACE_CLASS = "".join(f"\\x{{{ord(ch):04x}}}" for ch in UNICODE_WHITESPACE)
 
 # Characters U+0000-U+0020, which a lenient number parse ignores at both ends.
-_CONTROL_AND_SPACE_CLASS = "[\\x00-\\x20]"
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -46,8 +46,7 @@ def trim_text(c: Column | str) -> Column:
 
 def control_trim(c: Column | str) -> Column:
     """Remove characters U+0000-U+0020 at both ends; null stays null."""
-    cls = _CONTROL_AND_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{cls}+|{cls}+$", "")
+    return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def is_blank_strict(c: Column | str) -> Column:

@@ -1,10 +1,11 @@
 """Validation operators: verdicts, reason lists and the valid/rejected split.
 
-All of them add columns in one projection over the input; none shuffles.
+All of them add columns to the input in narrow projections; none shuffles.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -22,19 +23,32 @@ from rowgate.rules import (
 )
 
 
-def annotate(records: DataFrame, rule_set: RuleSet, prefix: str = "") -> DataFrame:
+_observations = itertools.count()
+
+
+def annotate(records: DataFrame, rule_set: RuleSet, prefix: str = "",
+             keep_parsed: bool = False) -> DataFrame:
     """Add ``<prefix>reasons``, ``<prefix>error_reason`` and ``<prefix>is_valid``.
 
     Blank flags and parsed values are computed in a first projection, the
-    messages in a second, so each cell is parsed once per row.
+    messages and verdict in a second.  Between the two sits an observed-metrics
+    node that reports the rows checked under this rule set.  Filters are not
+    pushed through it, so a filter on the verdict reads the parsed values
+    instead of inlining every parse into its predicate: each cell is parsed
+    once per row, the generated methods stay small, and the filter runs
+    wherever the rows are (after any spread of a narrow scan).
+    With ``keep_parsed`` the first projection's columns (``__`` names) are kept.
     """
     checks = compile_checks(rule_set, cell_resolver(records), tag=prefix)
-    staged = with_checks(records, checks).withColumns({
-        f"{prefix}reasons": reasons_array(checks),
-        f"{prefix}error_reason": reasons_text(checks),
-        f"{prefix}is_valid": all_pass(checks),
-    })
-    return drop_staged(staged)
+    name = f"rowgate_{rule_set.dataset}_{rule_set.profile}_checked_{next(_observations)}"
+    staged = (with_checks(records, checks)
+              .observe(name, F.count(F.lit(1)).alias("rows_checked"))
+              .withColumns({
+                  f"{prefix}reasons": reasons_array(checks),
+                  f"{prefix}error_reason": reasons_text(checks),
+                  f"{prefix}is_valid": all_pass(checks),
+              }))
+    return staged if keep_parsed else drop_staged(staged)
 
 
 def annotate_profiles(records: DataFrame, rule_sets: Mapping[str, RuleSet]) -> DataFrame:
