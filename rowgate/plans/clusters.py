@@ -6,11 +6,11 @@ equal and non-empty.  Clusters are the connected components of these links.
 
 Rather than emitting every pair of a group, each record joins at most two
 *link groups* — (name, year) and (name, director) — and components are found
-by min-label propagation over the record/group bipartite graph: a group takes
-the smallest label of its members, a record the smallest label of its groups.
-Each round is two aggregations and two joins with partial aggregation, so a
-group holding a third of the rows is combined map-side; the labels are
-checkpointed every round to cut lineage.  Rounds stop when no label changes.
+by min-label propagation with pointer jumping over the record/group bipartite
+graph (see ``connected_components``).  Each round is a few joins and
+aggregations with partial aggregation, so a group holding a third of the rows
+is combined map-side; the labels are checkpointed every round to cut lineage.
+Rounds stop when no label changes.
 """
 
 from __future__ import annotations
@@ -41,20 +41,35 @@ def link_groups(records: DataFrame) -> DataFrame:
 
 
 def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(row_id, cluster_id) with cluster_id the smallest row_id of the component."""
+    """(row_id, cluster_id) with cluster_id the smallest row_id of the component.
+
+    Each round, a link group takes the smallest label of its members and a
+    record the smallest label of its groups; then the record also takes the
+    label that the record its new label names held (pointer jumping), which
+    settles long chains in far fewer rounds than plain propagation.  Labels are
+    always row ids of the same component and never grow, so when no label
+    falls the labels are constant on every component and equal its smallest
+    row id.  A large component makes its label a hot join key in the jump;
+    adaptive execution splits that key's partition.
+    """
     spark = memberships.sparkSession
     shared_root(spark)
     members = memberships.checkpoint()
     labels = members.select("row_id").distinct().withColumn("label", F.col("row_id")).checkpoint()
     for _ in range(max_rounds):
-        group_min = (members.join(labels, "row_id")
-                     .groupBy("link").agg(F.min("label").alias("glabel")))
-        new_labels = (members.join(group_min, "link")
-                      .groupBy("row_id").agg(F.min("glabel").alias("label"))).checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "row_id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        with_labels = members.join(labels, "row_id")
+        group_min = with_labels.groupBy("link").agg(F.min("label").alias("glabel"))
+        hop = (with_labels.join(group_min, "link").groupBy("row_id")
+               .agg(F.min("glabel").alias("hop"), F.min("label").alias("old")))
+        # The jump reads the previous round's stored labels, not this round's,
+        # so nothing is computed twice; a stored label never exceeds its row id.
+        target = labels.select(F.col("row_id").alias("target"), F.col("label").alias("jump"))
+        new = (hop.join(target, hop["hop"] == target["target"], "left")
+               .select("row_id", F.least("hop", F.coalesce("jump", "hop")).alias("label"), "old")
+               .checkpoint())
+        fell = new.filter(F.col("label") < F.col("old")).limit(1).count()
+        labels = new.select("row_id", "label")
+        if fell == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
