@@ -144,8 +144,14 @@ def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
                     "first_received_at", "last_received_at"))
 
 
-def approx_distinct_per_file(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct titles and directors per landed file."""
+def approx_distinct_per_file(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimates of distinct titles and directors per landed file.
+
+    A relative standard deviation of 2% keeps nearly every estimate within 5%
+    (2.5 standard errors) with 4096 registers per file and column; small
+    counts are exact in the sketch's sparse form.  The sketches are merged
+    across tasks, so a hot file is combined map-side.
+    """
     rows = read_table(spark, folder, "movie_rows")
     return rows.groupBy("source_file").agg(
         F.approx_count_distinct("title", rsd).alias("approx_titles"),

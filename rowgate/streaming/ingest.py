@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowgate.operators.projection import typed_columns
-from rowgate.operators.rejects import reject_envelope, reject_log_envelope, stamp_audit_columns
+from rowgate.operators.rejects import (
+    batch_scoped_ids,
+    reject_envelope,
+    reject_log_envelope,
+    stamp_audit_columns,
+)
 from rowgate.operators.validation import annotate
 from rowgate.rules import RuleSet
 from rowgate.sources.csv import CSV_OPTIONS
@@ -73,7 +78,7 @@ def ingest_stream(
         try:
             clean = annotated.filter(F.col("is_valid")).select(*typed_columns(records, rule_set, clean_schema))
             envelopes = reject_envelope(annotated, payload_columns, null_cells="empty")
-            stamped = stamp_audit_columns(envelopes, (batch_id + 1) << 40)
+            stamped = stamp_audit_columns(envelopes, ids=batch_scoped_ids(batch_id))
             outcomes = annotated.select(
                 F.col(key).cast("bigint").alias(key),
                 F.when(F.col("is_valid"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
@@ -101,7 +106,8 @@ def reload_rejects_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         envelopes = reject_log_envelope(batch, log_path="file_path", payload_columns=list(columns))
-        stamped = stamp_audit_columns(envelopes, (batch_id + 1) << 40, "rejected_at", "timestamp")
+        stamped = stamp_audit_columns(envelopes, time_column="rejected_at", time_type="timestamp",
+                                      ids=batch_scoped_ids(batch_id))
         stamped.write.mode("overwrite").parquet(f"{audit_target}/batch={batch_id}")
 
     return _start(stream, load, checkpoint, available_now)

@@ -234,3 +234,13 @@ def test_csv_scan_counts_records_not_lines(spark):
     assert df.count() == 3
     heads = {os.path.basename(r.file_path): r.names for r in csv_source.file_headers(spark, root).collect()}
     assert heads == {"a.csv": ["row_id", "Title"], "b.CSV": ["row_id", "Title", "Extra"]}
+
+
+def test_batch_scoped_ids_unique_across_batches_with_many_partitions(spark):
+    from rowgate.operators.rejects import batch_scoped_ids
+
+    rows = spark.range(0, 3000, numPartitions=300)
+    ids = []
+    for batch_id in (0, 1, 2):
+        ids += [r[0] for r in rows.select(batch_scoped_ids(batch_id)).collect()]
+    assert len(ids) == 9000 and len(set(ids)) == 9000 and min(ids) >= 0
