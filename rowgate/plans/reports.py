@@ -7,6 +7,8 @@ inside each task before the shuffle; no group is ever collected whole.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from rowgate.rules import (
 )
 from rowgate.sources.tables import MOVIE_COLUMNS, MOVIE_HEADERS, read_movie_records, read_table
 
+_observations = itertools.count()
+
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records read, accepted and rejected under each profile, from one scan."""
@@ -69,28 +73,39 @@ def field_failure_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, wrong-type and out-of-range counts per profile and checked field.
 
     One scan and one global aggregation: every (profile, field, kind) count is
-    a conditional count in the same aggregate, then unpivoted.
+    a conditional count in the same aggregate, then unpivoted.  As in
+    ``annotate``, observed-metrics nodes keep the parse, the classification
+    into failure kinds and the counting in separate, smaller generated methods.
     """
     records = read_movie_records(spark, folder)
     rule_sets = movie_rule_sets(spark, folder)
     cell = cell_resolver(records)
-    aggs, structs, all_checks = [], [], []
+    codes = {KIND_MISSING: 1, KIND_TYPE: 2, KIND_RANGE: 3}
+    kinds, aggs, structs, all_checks = {}, [], [], []
     for p in PROFILES:
         checks = compile_checks(rule_sets[p], cell)
         all_checks.extend(checks)
         for i, chk in enumerate(checks):
+            kind_col = f"{p}_{i}_kind"
+            # Failure kind as a small code: 1 missing, 2 type, 3 range, 0 none.
+            kinds[kind_col] = chk.kind_code(codes)
             names = {}
-            for kind in (KIND_MISSING, KIND_TYPE, KIND_RANGE):
-                name = f"{p}_{i}_{kind}"
-                aggs.append(F.count_if(F.coalesce(chk.kind == kind, F.lit(False))).alias(name))
-                names[kind] = name
+            for name, code in codes.items():
+                names[name] = f"{p}_{i}_{name}"
+                aggs.append(F.count_if(F.col(kind_col) == code).alias(names[name]))
             structs.append(F.struct(
                 F.lit(p).alias("profile"), F.lit(chk.rule.source_column).alias("field"),
                 F.col(names[KIND_MISSING]).alias("n_missing"),
                 F.col(names[KIND_TYPE]).alias("n_type"),
                 F.col(names[KIND_RANGE]).alias("n_range"),
             ))
-    return with_checks(records, all_checks).agg(*aggs).select(F.inline(F.array(*structs)))
+    staged = (with_checks(records, all_checks)
+              .observe(f"rowgate_movies_failure_matrix_{next(_observations)}",
+                       F.count(F.lit(1)).alias("rows_checked"))
+              .select(*[v.alias(k) for k, v in kinds.items()])
+              .observe(f"rowgate_movies_failure_kinds_{next(_observations)}",
+                       F.count(F.lit(1)).alias("rows_classified")))
+    return staged.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
 def rejects_per_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -277,6 +277,15 @@ class FieldCheck:
             out = out.when(p.isNull(), F.lit(KIND_TYPE)).when(_range_test(self.rule, p), F.lit(KIND_RANGE))
         return out
 
+    def kind_code(self, codes: Mapping[str, int]) -> Column:
+        """The failure kind as ``codes[kind]``, 0 when the field passes; never null."""
+        b, p = self._staged()
+        out = F.when(b, F.lit(codes[KIND_MISSING]))
+        if p is not None:
+            out = (out.when(p.isNull(), F.lit(codes[KIND_TYPE]))
+                   .when(_range_test(self.rule, p), F.lit(codes[KIND_RANGE])))
+        return out.otherwise(F.lit(0))
+
     @property
     def message(self) -> Column:
         """The field's failure message or null, over the staged columns."""
