@@ -16,20 +16,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Salt buckets for a hot group: four per core of the session, at least 64.
+
+    A group holding a third of all rows then spreads over every core, and the
+    second round ranks at most k per bucket.
+    """
+    return max(64, 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[Column],
     k: int,
     salt: Column | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
     rank_column: str = "position",
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (ties broken as given).
 
-    ``salt`` spreads a group over ``buckets`` tasks; by default it is a hash of
-    all columns, so equal rows share a bucket.
+    ``salt`` spreads a group over ``buckets`` tasks (default: ``default_buckets``);
+    by default it is a hash of all columns, so equal rows share a bucket.
     """
+    if buckets is None:
+        buckets = default_buckets(df)
     if salt is None:
         salt = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     salted = df.withColumn("__salt", F.pmod(salt, F.lit(buckets)))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.text import is_blank_strict
+from rowgate.operators.topk import top_k_per_group
+from rowgate.operators.validation import annotate
 from rowgate.plans.validation import PROFILES, both_verdicts, movie_rule_sets
 from rowgate.rules import (
     KIND_MISSING,
@@ -174,12 +176,18 @@ def approx_distinct_per_file(spark: SparkSession, folder: str, rsd: float = 0.02
     )
 
 
+def strict_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with the strict verdict only, prefixed ``strict_``."""
+    records = read_movie_records(spark, folder)
+    return annotate(records, movie_rule_sets(spark, folder)["strict"], prefix="strict_")
+
+
 def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` strict-valid and ``n`` strict-rejected records by row_id.
 
     Each side is a top-k (TakeOrderedAndProject), not a full sort.
     """
-    v = both_verdicts(spark, folder)
+    v = strict_verdicts(spark, folder)
     cols = ["row_id", F.col("strict_error_reason").alias("error_reason"), F.col("Title").alias("title")]
     valid = v.filter(F.col("strict_is_valid")).orderBy("row_id").limit(n).select(
         F.lit("valid").alias("side"), *cols)
@@ -189,26 +197,21 @@ def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def sample_rejects_per_reason(
-    spark: SparkSession, folder: str, k: int = 5, salt_buckets: int = 64, seed: int = 17
+    spark: SparkSession, folder: str, k: int = 5, seed: int = 17
 ) -> DataFrame:
     """Up to ``k`` random strict rejects per rejection message.
 
     Each (message, record) pair gets a random key; the ``k`` smallest keys per
-    message are a uniform sample.  They are found in two rounds — first within
-    (message, salt) buckets, then per message over at most k·salt_buckets
-    survivors — so a message carried by a third of all rows is spread across
-    many tasks instead of being sorted in one.
+    message are a uniform sample, found exactly with the salted two-round
+    top-k (``top_k_per_group``): first within (message, salt) buckets, then
+    per message over at most k per bucket.  A message carried by a third of
+    all rows is thus ranked across every core instead of in one task.
     """
-    v = both_verdicts(spark, folder)
+    v = strict_verdicts(spark, folder)
     pairs = (v.filter(~F.col("strict_is_valid"))
              .select("row_id", F.col("strict_error_reason").alias("error_reason"),
                      F.explode(F.array_distinct("strict_reasons")).alias("reason"))
-             .withColumn("u", F.rand(seed))
-             .withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(salt_buckets))))
-    first = pairs.withColumn(
-        "r", F.row_number().over(Window.partitionBy("reason", "salt").orderBy("u", "row_id"))
-    ).filter(F.col("r") <= k)
-    second = first.withColumn(
-        "r", F.row_number().over(Window.partitionBy("reason").orderBy("u", "row_id"))
-    ).filter(F.col("r") <= k)
-    return second.select("reason", "row_id", "error_reason")
+             .withColumn("u", F.rand(seed)))
+    ranked = top_k_per_group(pairs, ["reason"], [F.col("u"), F.col("row_id")], k,
+                             salt=F.xxhash64("row_id"))
+    return ranked.select("reason", "row_id", "error_reason")
