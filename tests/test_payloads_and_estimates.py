@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from rowgate.plans import rejects, reports, staging, validation
+from rowgate.plans import clusters, rejects, reports, staging, validation
 from rowgate.plans import validation_sql
 from tests.frames import duck
 
@@ -166,3 +166,51 @@ def test_approx_quantiles_within_rank_error(spark, folder):
             assert lo < hi, f"{col} {name} {est} is not a value of the column"
             # Some rank in [lo, hi) of the value lies within 0.01 n of q n.
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (col, name, est)
+
+
+# Unicode white space of strict cleaning.
+WHITESPACE = ("\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0020\u0085\u00a0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
+
+def test_identity_clusters_match_union_find_on_the_rules(spark, folder):
+    import re
+
+    con = duck(folder)
+    rows = con.execute(f"""SELECT m.row_id, m.title, m.year, m.director
+                           FROM ({validation_sql.VALIDATE_STRICT_SQL}) v JOIN movie_rows m USING (row_id)
+                           WHERE v.is_valid""").fetchall()
+    runs = re.compile(f"[{re.escape(WHITESPACE)}]+")
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    first = {}
+    for rid, title, year, director in rows:
+        parent[rid] = rid
+        name = runs.sub(" ", (title or "").strip(WHITESPACE).lower())
+        keys = [("y", name, int((year or "").strip(WHITESPACE)))]
+        d = (director or "").strip(WHITESPACE).lower()
+        if d:
+            keys.append(("d", name, d))
+        for key in keys:
+            if key in first:
+                union(first[key], rid)
+            else:
+                first[key] = rid
+    want_cluster = {rid: find(rid) for rid in parent}
+    sizes = collections.Counter(want_cluster.values())
+    want = {rid: (c, sizes[c]) for rid, c in want_cluster.items()}
+    got = {r["row_id"]: (r["cluster_id"], r["cluster_size"])
+           for r in clusters.movie_identity_clusters(spark, folder).collect()}
+    assert got == want
