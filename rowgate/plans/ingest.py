@@ -8,8 +8,8 @@
 * ``reload_rejects``: wrap reject-log rows and append them to the audit table.
 
 Counts come from ``observe`` on the writes themselves, so reporting needs no
-extra pass over the input.  Each write scans the source once; validation is a
-narrow projection, so neither write shuffles.
+extra pass over the input.  Validation is a narrow projection, so no write
+shuffles; the strict load writes both of its tables in a single pass.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowgate.functions.json import record_json
 
 from rowgate.operators.projection import typed_columns
 from rowgate.operators.rejects import reject_envelope, reject_log_envelope, stamp_audit_columns
 from rowgate.operators.validation import annotate
-from rowgate.rules import RuleSet
-from rowgate.sinks.publish import publish_run, read_published
+from rowgate.rules import RuleSet, cell_resolver, compile_checks
+from rowgate.sinks.publish import publish_split, read_published
 from rowgate.sinks.tables import append, append_stamped, ensure_table
 from rowgate.sources.tables import AUDIT_SCHEMA, REJECT_SCHEMA
 
@@ -54,20 +57,41 @@ def ingest_strict(
 
     ``records`` carry the raw cells under their header names and a
     ``source_file`` column.  The tables live in the load group at ``root``
-    (tables ``clean`` and ``rejects``); any failure before the commit leaves
-    both unchanged and propagates.  Returns one row of run counts.
+    (tables ``clean`` and ``rejects``).  Each record is validated once: a
+    single frame carries a valid row's typed columns or a reject's stamped
+    envelope, and is written in one pass split by table (``publish_split``).
+    Any failure before the commit leaves both tables unchanged and
+    propagates.  Returns one row of run counts, observed during the write.
     """
-    annotated = annotate(records, rule_set)
-    clean = annotated.filter(F.col("is_valid")).select(*typed_columns(records, rule_set, clean_schema))
-    envelopes = reject_envelope(annotated, payload_columns, null_cells="empty")
+    annotated = annotate(records, rule_set, keep_parsed=True)
+    refs = {c.rule.source_column: c.parsed_ref
+            for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
+    ok = F.col("is_valid")
+    clean_cols = typed_columns(records, rule_set, clean_schema, refs)
+    clean_names = [f.name for f in StructType.fromDDL(clean_schema).fields]
+    cells = {n: F.col(f"`{n}`") if n in records.columns else F.lit(None).cast("string")
+             for n in payload_columns}
     existing = read_published(spark, root, "rejects", REJECT_SCHEMA)
     top = existing.agg(F.max("id")).first()[0]
-    stamped = stamp_audit_columns(envelopes, 0 if top is None else int(top) + 1)
-    clean, clean_obs = _counted(clean, "clean")
-    stamped, reject_obs = _counted(stamped.select(*[c for c in ("id", "source_file", "raw_record",
-                                                                 "error_reason", "created_at")]), "rejects")
-    publish_run(spark, root, {"clean": clean, "rejects": stamped}, run_id=run_id, on_step=on_step)
-    return _counts_frame(spark, int(clean_obs.get["n"]), int(reject_obs.get["n"]))
+    base = 0 if top is None else int(top) + 1
+    rows = annotated.select(
+        F.when(ok, F.lit("clean")).otherwise(F.lit("rejects")).alias("table"),
+        *[F.when(ok, c).alias(name) for c, name in zip(clean_cols, clean_names)],
+        F.when(~ok, F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("id"),
+        F.when(~ok, F.col("source_file")).alias("source_file"),
+        F.when(~ok, record_json(cells, "empty")).alias("raw_record"),
+        F.when(~ok, F.col("error_reason")).alias("error_reason"),
+        F.when(~ok, F.current_timestamp().cast("timestamp_ntz")).alias("created_at"),
+    )
+    obs = Observation("strict_load")
+    rows = rows.observe(obs, F.count_if(F.col("table") == "clean").alias("loaded"),
+                        F.count_if(F.col("table") == "rejects").alias("rejected"))
+    publish_split(spark, root, rows, "table",
+                  {"clean": clean_names,
+                   "rejects": ["id", "source_file", "raw_record", "error_reason", "created_at"]},
+                  run_id=run_id, on_step=on_step)
+    counts = obs.get
+    return _counts_frame(spark, int(counts["loaded"]), int(counts["rejected"]))
 
 
 def resolve_config(config: Mapping, root: str | None = None) -> dict:

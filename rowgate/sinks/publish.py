@@ -89,3 +89,61 @@ def publish_run(
                 fs.delete(p, True)
         raise
     return run_id
+
+
+PENDING = "_pending"
+
+
+def publish_split(
+    spark: SparkSession,
+    root: str,
+    rows: DataFrame,
+    table_column: str,
+    tables: Mapping[str, list[str]],
+    run_id: str | None = None,
+    on_step: Callable[[str], None] | None = None,
+) -> str:
+    """Write one frame holding the rows of several tables in a single pass, then publish.
+
+    ``rows[table_column]`` names each row's table; ``tables`` maps a table to
+    its columns.  The frame is written once, partitioned by table, under
+    ``<root>/_pending/run=<id>``, so the input is scanned and processed once
+    for all tables.  Each table's folder is then renamed to
+    ``<root>/<table>/run=<id>`` (a metadata operation on HDFS and local disks)
+    and the run is published with one marker, as in ``publish_run``.  A
+    table with no rows has no folder.  On failure, the folders this run
+    made are removed and the error is re-raised.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    pending = f"{root}/{PENDING}/run={run_id}"
+    made = [pending]
+    columns = [table_column, *dict.fromkeys(c for cols in tables.values() for c in cols)]
+    try:
+        rows.select(*columns).write.mode("errorifexists").partitionBy(table_column).parquet(pending)
+        for table in tables:
+            fs, src = _fs(spark, f"{pending}/{table_column}={table}")
+            if fs.exists(src):
+                _, dst = _fs(spark, f"{root}/{table}/run={run_id}")
+                fs.mkdirs(dst.getParent())
+                made.append(f"{root}/{table}/run={run_id}")
+                if not fs.rename(src, dst):
+                    raise OSError(f"could not move {src} to {dst}")
+            if on_step:
+                on_step(f"wrote:{table}")
+        if on_step:
+            on_step("before-commit")
+        fs, marker = _fs(spark, f"{root}/{COMMITS}/{run_id}")
+        fs.mkdirs(marker.getParent())
+        out = fs.create(marker, False)
+        out.close()
+    except BaseException:
+        for path in made:
+            fs, p = _fs(spark, path)
+            if fs.exists(p):
+                fs.delete(p, True)
+        raise
+    fs, p = _fs(spark, pending)
+    if fs.exists(p):
+        fs.delete(p, True)
+    return run_id
+

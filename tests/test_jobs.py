@@ -244,3 +244,28 @@ def test_batch_scoped_ids_unique_across_batches_with_many_partitions(spark):
     for batch_id in (0, 1, 2):
         ids += [r[0] for r in rows.select(batch_scoped_ids(batch_id)).collect()]
     assert len(ids) == 9000 and len(set(ids)) == 9000 and min(ids) >= 0
+
+
+def test_publish_split_is_all_or_nothing_in_one_pass(spark):
+    from rowgate.sinks.publish import publish_split
+
+    root = _scratch()
+    rows = spark.createDataFrame([("clean", 1, None), ("rejects", None, "x"), ("clean", 2, None)],
+                                 "table string, rank_num int, source_file string")
+    tables = {"clean": ["rank_num"], "rejects": ["source_file"]}
+    publish_split(spark, root, rows, "table", tables, run_id="r1")
+    assert sorted(r[0] for r in read_published(spark, root, "clean", "rank_num int").collect()) == [1, 2]
+    assert [r[0] for r in read_published(spark, root, "rejects", "source_file string").collect()] == ["x"]
+
+    def fail(step):
+        if step == "wrote:clean":
+            raise RuntimeError("injected failure between the two tables")
+
+    with pytest.raises(RuntimeError):
+        publish_split(spark, root, rows, "table", tables, run_id="r2", on_step=fail)
+    assert read_published(spark, root, "clean", "rank_num int").count() == 2
+    assert not os.path.exists(os.path.join(root, "clean", "run=r2"))
+    only_clean = rows.filter("table = 'clean'")
+    publish_split(spark, root, only_clean, "table", tables, run_id="r3")
+    assert read_published(spark, root, "clean", "rank_num int").count() == 4
+    assert read_published(spark, root, "rejects", "source_file string").count() == 1
