@@ -161,6 +161,24 @@ def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
                     "first_received_at", "last_received_at"))
 
 
+def redeliveries_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: records, distinct records and repeat copies delivered again.
+
+    A record's copies share source_file, line_no and all twelve cells.  The
+    first aggregation collapses copies (combined map-side, so the backfill
+    file is spread over every task that reads it); the second counts per file
+    over the far smaller result.
+    """
+    rows = read_table(spark, folder, "movie_rows")
+    key = ["source_file", "line_no", *MOVIE_COLUMNS]
+    per_record = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    return per_record.groupBy("source_file").agg(
+        F.sum("copies").alias("n_records"),
+        F.count(F.lit(1)).alias("n_distinct_records"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("n_repeat_copies"),
+    )
+
+
 def approx_distinct_per_file(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct titles and directors per landed file.
 

@@ -38,6 +38,12 @@ SELECT row_id, copies, first_received_at, last_received_at FROM (
          w AS (PARTITION BY source_file, line_no, {_RAW_COLS} ORDER BY received_at, row_id)
 ) WHERE pos = 1"""
 
+REDELIVERIES_PER_FILE_SQL = f"""
+SELECT source_file, sum(copies) AS n_records, count(*) AS n_distinct_records,
+       sum(copies) - count(*) AS n_repeat_copies
+FROM (SELECT source_file, count(*) AS copies FROM movie_rows GROUP BY source_file, line_no, {_RAW_COLS})
+GROUP BY source_file"""
+
 DEDUPE_STAGED_MOVIES_SQL = f"""
 SELECT {_STAGED}, count(*) AS copies FROM staged_movies GROUP BY ALL"""
 

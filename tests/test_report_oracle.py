@@ -9,6 +9,7 @@ from tests.frames import assert_same, duck
 CASES = [
     (reports.column_profile, sql.COLUMN_PROFILE_SQL),
     (reports.dedupe_raw_rows, sql.DEDUPE_RAW_ROWS_SQL),
+    (reports.redeliveries_per_file, sql.REDELIVERIES_PER_FILE_SQL),
     (staging.dedupe_staged_movies, sql.DEDUPE_STAGED_MOVIES_SQL),
     (staging.genre_breakdown, sql.GENRE_BREAKDOWN_SQL),
     (staging.yearly_summary, sql.YEARLY_SUMMARY_SQL),
