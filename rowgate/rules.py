@@ -356,18 +356,20 @@ def drop_staged(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("__")])
 
 
-# Verdict expressions avoid higher-order functions (``filter`` with a lambda):
-# those have no generated code, and Spark would then interpret the whole
-# expression tree beneath them, every parse included, row by row.
+# The verdict and the reason text avoid higher-order functions (``filter``
+# with a lambda): those have no generated code, and Spark interprets the whole
+# expression tree beneath them row by row.  The reason list does use one
+# (array_compact), but only over messages computed from the pinned blank flags
+# and parsed values (see ``annotate``), so the interpreted part is a few
+# comparisons per field, and the generated methods around it stay small.
 
 
 def reasons_array(checks: Iterable[FieldCheck]) -> Column:
     """Messages of failing fields in rule order; an empty array when valid."""
-    empty = F.array().cast("array<string>")
     msgs = [c.message for c in checks]
     if not msgs:
-        return empty
-    return F.flatten(F.array(*[F.when(m.isNotNull(), F.array(m)).otherwise(empty) for m in msgs]))
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*msgs))
 
 
 def reasons_text(checks: Iterable[FieldCheck]) -> Column:
