@@ -141,10 +141,18 @@ def reject_counts_hourly_stream(
 
 
 def latest_batch(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the newest ``batch=<id>`` folder under ``target``."""
-    df = spark.read.parquet(target)
-    top = df.agg(F.max("batch")).first()[0]
-    return df.filter(F.col("batch") == top).drop("batch")
+    """Rows of the newest ``batch=<id>`` folder under ``target``.
+
+    The folders are listed, not read, so finding the newest batch costs the
+    same however many batches a long-running stream has written.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    ids = [int(name.split("=", 1)[1]) for name in (st.getPath().getName() for st in fs.listStatus(jpath))
+           if name.startswith("batch=")]
+    if not ids:
+        raise FileNotFoundError(f"no batch folders under {target}")
+    return spark.read.parquet(f"{target}/batch={max(ids)}")
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame:
