@@ -42,3 +42,24 @@ def decode_record(c: Column | str) -> Column:
     """JSON object text as ``map<string,string>``; null for null or malformed text."""
     col = F.col(c) if isinstance(c, str) else c
     return F.from_json(col, RECORD_MAP_TYPE)
+
+
+def text_digest(c: Column | str) -> Column:
+    """SHA-256 of a text as 32 bytes; null for null.
+
+    Grouping or joining on the digest instead of the text keeps the shuffle at
+    32 bytes per key however long the text is; two different texts sharing a
+    digest is astronomically unlikely, so equality of digests stands for
+    equality of texts.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.unhex(F.sha2(col, 256))
+
+
+def cells_digest(cells: Sequence[Column]) -> Column:
+    """SHA-256 of several cells together (null and empty kept apart), as 32 bytes.
+
+    The cells are encoded as one JSON array, which is unambiguous whatever
+    the cells hold, and then digested as in ``text_digest``.
+    """
+    return text_digest(F.to_json(F.array(*cells)))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.functions.json import cells_digest, text_digest
 from rowgate.functions.text import is_blank_strict
 from rowgate.operators.topk import top_k_per_group
 from rowgate.operators.validation import annotate
@@ -125,34 +126,48 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks, exact distinct values and longest value of every raw column.
 
     Cells are unpivoted to (column, value) and aggregated twice: first per
-    distinct value (map-side combine collapses repeats), then per column.
+    distinct value, then per column.  The first aggregation groups on each
+    value's 32-byte digest and computes the value's length and blankness
+    before the shuffle, so long texts (descriptions of 100,000 characters)
+    never cross the network; repeats are combined map-side.
     """
     rows = read_table(spark, folder, "movie_rows")
     cells = rows.select(F.inline(F.array(*[
         F.struct(F.lit(h).alias("column_name"), F.col(c).alias("value"))
         for c, h in zip(MOVIE_COLUMNS, MOVIE_HEADERS)
     ])))
-    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+    per_value = cells.groupBy("column_name", text_digest(value).alias("digest")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.length(value)).alias("chars"),
+        F.max(value.isNotNull() & is_blank_strict(value)).alias("blank"),
+    )
     return (per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull() & is_blank_strict(F.col("value")),
-                                F.col("n"))), F.lit(0)).alias("n_blank"),
-        F.count("value").alias("n_distinct"),
-        F.max(F.length("value")).alias("max_chars"),
+        F.coalesce(F.sum(F.when(F.col("digest").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+        F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)).alias("n_blank"),
+        F.count("digest").alias("n_distinct"),
+        F.max("chars").alias("max_chars"),
     ).select("column_name", F.col("n_rows").cast("bigint"), F.col("n_null").cast("bigint"),
              F.col("n_blank").cast("bigint"), "n_distinct", F.col("max_chars").cast("int")))
 
 
+def _record_key() -> list[Column]:
+    """Identity of a delivered record: its file, its line and a digest of its twelve cells."""
+    return [F.col("source_file"), F.col("line_no"),
+            cells_digest([F.col(c) for c in MOVIE_COLUMNS]).alias("cells")]
+
+
 def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One kept copy per repeatedly delivered record, with copy count and arrival span.
 
-    Copies share source_file, line_no and all twelve cells; the kept one is the
-    earliest received, ties to the smallest row_id (min over a struct).
+    Copies share source_file, line_no and all twelve cells, compared through
+    a digest of the cells so the shuffle carries 32 bytes instead of the
+    texts; the kept one is the earliest received, ties to the smallest row_id
+    (min over a struct, combined map-side).
     """
     rows = read_table(spark, folder, "movie_rows")
-    key = ["source_file", "line_no", *MOVIE_COLUMNS]
-    return (rows.groupBy(*key)
+    return (rows.groupBy(*_record_key())
             .agg(F.min(F.struct("received_at", "row_id")).alias("kept"),
                  F.count(F.lit(1)).alias("copies"),
                  F.min("received_at").alias("first_received_at"),
@@ -164,14 +179,13 @@ def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 def redeliveries_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: records, distinct records and repeat copies delivered again.
 
-    A record's copies share source_file, line_no and all twelve cells.  The
-    first aggregation collapses copies (combined map-side, so the backfill
-    file is spread over every task that reads it); the second counts per file
-    over the far smaller result.
+    A record's copies share source_file, line_no and all twelve cells (as in
+    ``dedupe_raw_rows``).  The first aggregation collapses copies, combined
+    map-side, so the backfill file is spread over every task that reads it;
+    the second counts per file over the far smaller result.
     """
     rows = read_table(spark, folder, "movie_rows")
-    key = ["source_file", "line_no", *MOVIE_COLUMNS]
-    per_record = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    per_record = rows.groupBy(*_record_key()).agg(F.count(F.lit(1)).alias("copies"))
     return per_record.groupBy("source_file").agg(
         F.sum("copies").alias("n_records"),
         F.count(F.lit(1)).alias("n_distinct_records"),
