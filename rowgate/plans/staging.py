@@ -6,18 +6,36 @@ about movies first collapse rows that are equal in all twelve columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.functions.json import text_digest
 from rowgate.functions.text import strip_text
 from rowgate.operators.topk import top_k_per_group
 from rowgate.sources.tables import STAGING_COLUMNS, STAGING_SCHEMA, read_table
 from rowgate.sources.staging import read_staging
 
 
-def distinct_movies(staged: DataFrame) -> DataFrame:
-    """Rows equal in all twelve columns (nulls equal) collapsed to one."""
-    return staged.select(*STAGING_COLUMNS).dropDuplicates()
+def distinct_movies(staged: DataFrame, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
+    """Rows equal in all twelve columns (nulls equal) collapsed to one, keeping ``columns``.
+
+    Rows are grouped on a digest of all twelve columns rather than on the
+    columns themselves, so only the digest and the kept columns cross the
+    shuffle: a summary of years or genres never moves descriptions or actor
+    lists.  Floating-point zeros are normalised first, as SQL DISTINCT does.
+    """
+    types = dict(staged.dtypes)
+
+    def normal(c: str) -> Column:
+        col = F.col(c)
+        return (col + F.lit(0.0)).alias(c) if types.get(c) in ("double", "float") else col.alias(c)
+
+    digest = text_digest(F.to_json(F.struct(*[normal(c) for c in STAGING_COLUMNS])))
+    return (staged.groupBy(digest.alias("__movie"))
+            .agg(*[F.any_value(c).alias(c) for c in columns])
+            .drop("__movie"))
 
 
 def dedupe_staged_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +46,7 @@ def dedupe_staged_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct movies per genre (comma-split, stripped, case kept) and their mean rating."""
-    movies = distinct_movies(read_table(spark, folder, "staged_movies"))
+    movies = distinct_movies(read_table(spark, folder, "staged_movies"), ["genre", "rating"])
     parts = F.array_distinct(F.filter(
         F.transform(F.split(F.col("genre"), ","), lambda g: strip_text(g)),
         lambda g: g != F.lit(""),
@@ -40,7 +58,8 @@ def genre_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct movies per release year with mean rating, total revenue and mean metascore."""
-    movies = distinct_movies(read_table(spark, folder, "staged_movies"))
+    movies = distinct_movies(read_table(spark, folder, "staged_movies"),
+                             ["year", "rating", "revenue_millions", "metascore"])
     return movies.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_movies"),
         F.avg("rating").alias("avg_rating"),
@@ -51,7 +70,8 @@ def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rated_per_year(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k best-rated distinct movies of each year (rating, votes, title, rank order)."""
-    movies = distinct_movies(read_table(spark, folder, "staged_movies"))
+    movies = distinct_movies(read_table(spark, folder, "staged_movies"),
+                             ["year", "rating", "votes", "title", "rank_num"])
     order = [F.col("rating").desc(), F.col("votes").desc(), F.col("title").asc(),
              F.col("rank_num").asc()]
     ranked = top_k_per_group(movies, ["year"], order, k)
