@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_MAP_TYPE = "map<string,string>"
@@ -63,3 +63,19 @@ def cells_digest(cells: Sequence[Column]) -> Column:
     the cells hold, and then digested as in ``text_digest``.
     """
     return text_digest(F.to_json(F.array(*cells)))
+
+
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Digest of a row's ``columns``, equal exactly when the rows are equal as SQL DISTINCT sees them.
+
+    Nulls equal nulls, texts compare exactly, and floating-point zeros are
+    normalised (-0.0 equals 0.0) before the columns are encoded as one JSON
+    object and digested.
+    """
+    types = dict(df.dtypes)
+
+    def normal(c: str) -> Column:
+        col = F.col(f"`{c}`")
+        return (col + F.lit(0.0)).alias(c) if types.get(c) in ("double", "float") else col.alias(c)
+
+    return text_digest(F.to_json(F.struct(*[normal(c) for c in columns])))

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.json import decode_record
+from rowgate.functions.json import decode_record, row_digest
 from rowgate.session import shared_root
 from rowgate.sinks.tables import append, append_stamped, identity_key, read_table_at
 from rowgate.sources.tables import AUDIT_SCHEMA
@@ -28,12 +28,18 @@ from rowgate.sources.tables import AUDIT_SCHEMA
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, schema: str) -> DataFrame:
     """Append distinct batch rows not already stored at ``path``; return them.
 
-    EXCEPT DISTINCT is a null-safe anti-join plus a distinct, both hash
-    partitioned on all columns.
+    Rows are compared through a digest of all columns (nulls equal, texts
+    exact; see ``row_digest``): the batch is deduplicated on it and
+    anti-joined with the stored digests, so only 32 bytes per stored row
+    cross the shuffle, however wide the stored rows are.
     """
     shared_root(spark)
     stored = read_table_at(spark, path, schema)
-    new = batch.select(*stored.columns).subtract(stored).checkpoint()
+    cols = stored.columns
+    rows = batch.select(*cols)
+    fresh = rows.withColumn("__row", row_digest(rows, cols)).dropDuplicates(["__row"])
+    seen = stored.select(row_digest(stored, cols).alias("__row")).distinct()
+    new = fresh.join(seen, "__row", "left_anti").drop("__row").checkpoint()
     append(new, path)
     return new
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.json import text_digest
+from rowgate.functions.json import row_digest
 from rowgate.functions.text import strip_text
 from rowgate.operators.topk import top_k_per_group
 from rowgate.sources.tables import STAGING_COLUMNS, STAGING_SCHEMA, read_table
@@ -26,14 +26,7 @@ def distinct_movies(staged: DataFrame, columns: Sequence[str] = STAGING_COLUMNS)
     shuffle: a summary of years or genres never moves descriptions or actor
     lists.  Floating-point zeros are normalised first, as SQL DISTINCT does.
     """
-    types = dict(staged.dtypes)
-
-    def normal(c: str) -> Column:
-        col = F.col(c)
-        return (col + F.lit(0.0)).alias(c) if types.get(c) in ("double", "float") else col.alias(c)
-
-    digest = text_digest(F.to_json(F.struct(*[normal(c) for c in STAGING_COLUMNS])))
-    return (staged.groupBy(digest.alias("__movie"))
+    return (staged.groupBy(row_digest(staged, STAGING_COLUMNS).alias("__movie"))
             .agg(*[F.any_value(c).alias(c) for c in columns])
             .drop("__movie"))
 
