@@ -104,7 +104,7 @@ def write_reject_log(spark: SparkSession, records: DataFrame, rule_set, path: st
     out = rejected.select(F.col("source_file"),
                           *[F.col(f"`{h}`").alias(c) for c, h in cells.items()],
                           F.col("error_reason"))
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def write_reject_log_report(spark: SparkSession, folder: str) -> DataFrame:
