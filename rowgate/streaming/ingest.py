@@ -31,7 +31,7 @@ from rowgate.operators.rejects import (
     stamp_audit_columns,
 )
 from rowgate.operators.validation import annotate
-from rowgate.rules import RuleSet
+from rowgate.rules import RuleSet, cell_resolver, compile_checks
 from rowgate.sources.csv import CSV_OPTIONS
 
 
@@ -74,9 +74,12 @@ def ingest_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records = batch.withColumn("source_file", F.col("file_path"))
-        annotated = annotate(records, rule_set).persist()
+        annotated = annotate(records, rule_set, keep_parsed=True).persist()
+        refs = {c.rule.source_column: c.parsed_ref
+                for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
         try:
-            clean = annotated.filter(F.col("is_valid")).select(*typed_columns(records, rule_set, clean_schema))
+            clean = annotated.filter(F.col("is_valid")).select(
+                *typed_columns(records, rule_set, clean_schema, refs))
             envelopes = reject_envelope(annotated, payload_columns, null_cells="empty")
             stamped = stamp_audit_columns(envelopes, ids=batch_scoped_ids(batch_id))
             outcomes = annotated.select(
