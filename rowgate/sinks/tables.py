@@ -7,7 +7,7 @@ whose output committer makes the new files appear together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,23 @@ def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
+                batch_size: int = 10_000, num_partitions: int | None = None) -> None:
+    """Append rows to a database table over JDBC.
+
+    Each task writes its rows in batches of ``batch_size`` statements in its own
+    transaction; ``num_partitions`` caps the number of concurrent connections
+    (Spark coalesces to it).  Columns the frame lacks take the table's
+    defaults, so a table with generated ids and load times needs none from us.
+    For PostgreSQL JSONB columns, pass ``stringtype=unspecified`` in the URL or
+    properties so text is accepted as JSON.
+    """
+    options = {"batchsize": str(batch_size), **(properties or {})}
+    if num_partitions is not None:
+        options["numPartitions"] = str(num_partitions)
+    df.write.mode("append").jdbc(url, table, properties=options)
+
+
 def next_id(spark: SparkSession, path: str, id_column: str = "id") -> int:
     """One above the largest id stored at ``path`` (0 for an empty or absent table)."""
     if not path_exists(spark, path):
