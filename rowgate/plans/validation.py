@@ -4,7 +4,8 @@ Every function takes a SparkSession and the folder holding the tables, and
 returns a lazy DataFrame.  Rules come from the ``field_rules`` table.  All of
 these are narrow projections of one scan of ``movie_rows`` (unpivots use
 ``inline`` over an array of structs), so they scale with the input and never
-shuffle.
+shuffle; the only exchange is the spread of a scan that has fewer splits than
+cores (see ``read_table``).
 """
 
 from __future__ import annotations
