@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -125,16 +126,25 @@ def ingest_lenient(
     """
     cfg = resolve_config(config)
     records = read_source(spark, cfg["source"]).withColumn("source_file", F.lit(cfg["source"]))
-    annotated = annotate(records, rule_set)
-    clean = annotated.filter(F.col("is_valid")).select(*typed_columns(records, rule_set, clean_schema))
-    envelopes = reject_envelope(annotated, payload_columns, null_cells="drop")
-    clean.show(preview_rows)
-    envelopes.show(preview_rows, truncate=False)
-    clean, clean_obs = _counted(clean, "lenient_clean")
-    envelopes, reject_obs = _counted(envelopes, "lenient_rejects")
-    append(clean, cfg["clean_target"])
-    append_stamped(spark, envelopes, cfg["reject_target"], "created_at", "timestamp_ntz", REJECT_SCHEMA)
-    return _counts_frame(spark, int(clean_obs.get["n"]), int(reject_obs.get["n"]))
+    # The two appends and the previews all read the verdicts: keep them (memory,
+    # then local disk) so the source is parsed once.  Lost blocks are rebuilt
+    # from the source, so an executor loss costs time, not results.
+    annotated = annotate(records, rule_set, keep_parsed=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        refs = {c.rule.source_column: c.parsed_ref
+                for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
+        clean = annotated.filter(F.col("is_valid")).select(
+            *typed_columns(records, rule_set, clean_schema, refs))
+        envelopes = reject_envelope(annotated, payload_columns, null_cells="drop")
+        clean.show(preview_rows)
+        envelopes.show(preview_rows, truncate=False)
+        clean, clean_obs = _counted(clean, "lenient_clean")
+        envelopes, reject_obs = _counted(envelopes, "lenient_rejects")
+        append(clean, cfg["clean_target"])
+        append_stamped(spark, envelopes, cfg["reject_target"], "created_at", "timestamp_ntz", REJECT_SCHEMA)
+        return _counts_frame(spark, int(clean_obs.get["n"]), int(reject_obs.get["n"]))
+    finally:
+        annotated.unpersist()
 
 
 def reload_rejects(spark: SparkSession, log_rows: DataFrame, audit_path: str,
