@@ -7,7 +7,7 @@ replaces its earlier partial output instead of adding to it: together these
 give exactly-once results across stops and restarts.
 
 * ``ingest_stream``: validate landed movie files and write clean rows,
-  reject envelopes and a per-record outcome log.
+  reject envelopes and a per-record outcome log, in one pass per batch.
 * ``reload_rejects_stream``: wrap landed reject-log rows as audit rows.
 * ``reject_counts_hourly_stream``: running counts of strict rejections per
   landing hour and message.  No watermark is set, so a late file still counts
@@ -22,11 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from rowgate.functions.json import record_json
 from rowgate.operators.projection import typed_columns
 from rowgate.operators.rejects import (
     batch_scoped_ids,
-    reject_envelope,
     reject_log_envelope,
     stamp_audit_columns,
 )
@@ -69,32 +70,68 @@ def ingest_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Validate landed movie files continuously into ``target``/{clean,rejects,outcomes}."""
+    """Validate landed movie files continuously into the tables clean, rejects and outcomes.
+
+    Each micro-batch is validated once and written in one pass: every record
+    gives its clean row or stamped reject envelope, plus an outcome row, and
+    the rows are written partitioned by table under ``batch=<id>``.  Read a
+    table back with ``read_stream_table``.
+    """
     stream = read_csv_stream(spark, landing, columns, max_files_per_trigger)
+    clean_fields = StructType.fromDDL(clean_schema).fields
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records = batch.withColumn("source_file", F.col("file_path"))
-        annotated = annotate(records, rule_set, keep_parsed=True).persist()
+        annotated = annotate(records, rule_set, keep_parsed=True)
         refs = {c.rule.source_column: c.parsed_ref
                 for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
-        try:
-            clean = annotated.filter(F.col("is_valid")).select(
-                *typed_columns(records, rule_set, clean_schema, refs))
-            envelopes = reject_envelope(annotated, payload_columns, null_cells="empty")
-            stamped = stamp_audit_columns(envelopes, ids=batch_scoped_ids(batch_id))
-            outcomes = annotated.select(
-                F.col(key).cast("bigint").alias(key),
-                F.when(F.col("is_valid"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
-                F.col("error_reason"))
-            clean.write.mode("overwrite").parquet(f"{target}/clean/batch={batch_id}")
-            stamped.write.mode("overwrite").parquet(f"{target}/rejects/batch={batch_id}")
-            outcomes.write.mode("overwrite").parquet(f"{target}/outcomes/batch={batch_id}")
-        finally:
-            annotated.unpersist()
+        ok = F.col("is_valid")
+        cells = {n: F.col(f"`{n}`") if n in records.columns else F.lit(None).cast("string")
+                 for n in payload_columns}
+        clean = typed_columns(records, rule_set, clean_schema, refs)
+
+        def none(type_name):
+            return F.lit(None).cast(type_name)
+
+        loaded_or_rejected = F.struct(
+            F.when(ok, F.lit("clean")).otherwise(F.lit("rejects")).alias("table"),
+            *[F.when(ok, c).alias(f.name) for c, f in zip(clean, clean_fields)],
+            F.when(~ok, batch_scoped_ids(batch_id)).alias("id"),
+            F.when(~ok, F.col("source_file")).alias("source_file"),
+            F.when(~ok, record_json(cells, "empty")).alias("raw_record"),
+            F.when(~ok, F.col("error_reason")).alias("error_reason"),
+            F.when(~ok, F.current_timestamp().cast("timestamp_ntz")).alias("created_at"),
+            none("bigint").alias(key), none("string").alias("outcome"))
+        outcome = F.struct(
+            F.lit("outcomes").alias("table"),
+            *[none(f.dataType.simpleString()).alias(f.name) for f in clean_fields],
+            none("bigint").alias("id"), none("string").alias("source_file"),
+            none("string").alias("raw_record"), F.col("error_reason").alias("error_reason"),
+            none("timestamp_ntz").alias("created_at"), F.col(key).cast("bigint").alias(key),
+            F.when(ok, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"))
+        rows = annotated.select(F.inline(F.array(loaded_or_rejected, outcome)))
+        rows.write.mode("overwrite").partitionBy("table").parquet(f"{target}/batch={batch_id}")
 
     return _start(stream, load, checkpoint, available_now)
 
 
+STREAM_TABLE_COLUMNS = {
+    "rejects": ["id", "source_file", "raw_record", "error_reason", "created_at"],
+    "outcomes": ["row_id", "outcome", "error_reason"],
+}
+
+
+def read_stream_table(spark: SparkSession, target: str, table: str,
+                      columns: Sequence[str] | None = None) -> DataFrame:
+    """One table (clean, rejects or outcomes) written by ``ingest_stream``, over all batches.
+
+    ``columns`` defaults to the table's own columns; pass the clean schema's
+    names for ``clean``.
+    """
+    df = spark.read.parquet(target).filter(F.col("table") == F.lit(table))
+    return df.select(*(columns or STREAM_TABLE_COLUMNS[table]))
+
+
 def reload_rejects_stream(
     spark: SparkSession,
     landing: str,

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowgate.functions.json import decode_record, record_json
 from rowgate.operators.rejects import reject_defaults, reject_log_envelope, stamp_audit_columns
@@ -269,3 +270,37 @@ def test_publish_split_is_all_or_nothing_in_one_pass(spark):
     publish_split(spark, root, only_clean, "table", tables, run_id="r3")
     assert read_published(spark, root, "clean", "rank_num int").count() == 4
     assert read_published(spark, root, "rejects", "source_file string").count() == 1
+
+
+def test_stream_ingest_writes_each_record_once_across_restarts(spark):
+    from rowgate.streaming.ingest import ingest_stream, read_stream_table
+
+    root = _scratch()
+    landing, target, checkpoint = (os.path.join(root, d) for d in ("landing", "target", "checkpoint"))
+    os.makedirs(landing)
+    header = ",".join(f'"{h}"' for h in ["row_id", *MOVIE_HEADERS])
+    # Made-up landed files: two valid records and one with a blank revenue.
+    with open(os.path.join(landing, "a.csv"), "w") as fh:
+        fh.write(header + "\n1,1,A,Drama,d,x,y,2014,121,8.1,757074,333.13,76\n"
+                 '2,8,"B, the ""second""",,"line one\nline two",x,y,2016,89,6.4,2490,,60\n')
+    rs = rules_from_spec(bundled_spec("movies"), "strict")
+    columns = ["row_id", *MOVIE_HEADERS]
+
+    def run():
+        q = ingest_stream(spark, landing, columns, rs, target, checkpoint, STAGING_SCHEMA, MOVIE_HEADERS)
+        q.awaitTermination()
+        q.stop()
+
+    run()
+    with open(os.path.join(landing, "b.csv"), "w") as fh:
+        fh.write(header + "\n3,3,C,Drama,d,x,y,2001,100,7.0,10,1.5,50\n")
+    run()
+    run()
+    clean_names = [f.name for f in StructType.fromDDL(STAGING_SCHEMA).fields]
+    clean = read_stream_table(spark, target, "clean", clean_names).collect()
+    rejects = read_stream_table(spark, target, "rejects").collect()
+    outcomes = sorted(tuple(r) for r in read_stream_table(spark, target, "outcomes").collect())
+    assert sorted(r.title for r in clean) == ["A", "C"]
+    assert len(rejects) == 1 and rejects[0].error_reason == "Missing Revenue"
+    assert json.loads(rejects[0].raw_record)["Title"] == 'B, the "second"'
+    assert outcomes == [(1, "loaded", ""), (2, "rejected", "Missing Revenue"), (3, "loaded", "")]
