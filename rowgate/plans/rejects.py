@@ -12,7 +12,7 @@ from rowgate.plans.validation import movie_rule_sets, strict_reject_envelopes
 from rowgate.session import new_work_dir
 from rowgate.sinks.tables import identity_key, next_id
 from rowgate.sources.csv import CSV_OPTIONS
-from rowgate.sources.tables import MOVIE_HEADERS, REJECT_LOG_COLUMNS, read_table
+from rowgate.sources.tables import MOVIE_COLUMNS, MOVIE_HEADERS, REJECT_LOG_COLUMNS, read_table
 
 
 def log_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,21 @@ def reject_trend_daily(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n_rejects")))
 
 
+def decode_stored_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rejects with their JSON payload decoded back into the twelve raw movie cells.
+
+    One row per stored reject: id, source_file, the twelve cells under the raw
+    table's column names (a key the payload lacks, a JSON null and a null
+    payload all give null), error_reason and created_at.  Decoding is a narrow
+    ``from_json`` to a map, so it scales with the table.
+    """
+    stored = read_table(spark, folder, "stored_rejects")
+    payload = decode_record("raw_record")
+    return stored.select("id", "source_file",
+                         *[payload[h].alias(c) for h, c in zip(MOVIE_HEADERS, MOVIE_COLUMNS)],
+                         "error_reason", "created_at")
+
+
 def revalidate_stored_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Strict rules applied again to stored payloads; flags reasons that changed."""
     stored = read_table(spark, folder, "stored_rejects")

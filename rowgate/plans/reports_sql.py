@@ -112,6 +112,10 @@ SELECT customer_id, record_id, received_at, customer_name, email FROM (
   FROM verdicts WHERE error_reason = ''
 ) WHERE pos = 1"""
 
+DECODE_STORED_REJECTS_SQL = "SELECT id, source_file, " + ", ".join(
+    f"json_extract_string(raw_record, '$.\"{h}\"') AS {c}" for c, h in _RAW) + (
+    ", error_reason, created_at FROM stored_rejects")
+
 STAGING_TABLE_SCAN_SQL = f"SELECT {_STAGED} FROM staged_movies"
 
 REJECT_DEFAULTS_SQL = "SELECT source_file, '{}' AS raw_record, error_reason FROM reject_logs"

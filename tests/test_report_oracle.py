@@ -17,6 +17,7 @@ CASES = [
     (staging.staging_table_scan, sql.STAGING_TABLE_SCAN_SQL),
     (rejects.reject_trend_daily, sql.REJECT_TREND_DAILY_SQL),
     (rejects.reject_defaults_report, sql.REJECT_DEFAULTS_SQL),
+    (rejects.decode_stored_rejects, sql.DECODE_STORED_REJECTS_SQL),
     (customers.ingest_from_spec, sql.INGEST_FROM_SPEC_SQL),
     (customers.latest_customer_per_id, sql.LATEST_CUSTOMER_PER_ID_SQL),
 ]
