@@ -9,6 +9,8 @@ many files (a landing folder), not from splitting one file; pass
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +72,43 @@ def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     names = F.transform(raw, lambda n: F.regexp_replace(
         F.regexp_replace(F.regexp_replace(n, "\r$", ""), '^"|"$', ""), '""', '"'))
     return first.select("file_path", names.alias("names"))
+
+
+# Distinct header layouts are few (one per file format, not per file); more than
+# this means the files are not one dataset.
+MAX_LAYOUTS = 1_000
+
+
+def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence[str],
+                   multi_line: bool = True) -> DataFrame:
+    """Records of every CSV file under ``path``, cells addressed by exact header name.
+
+    A single CSV scan takes one header for all its files and maps the others
+    by position, so a file whose columns are missing or reordered would be
+    mislabelled.  Here files are grouped by their header (``file_headers``),
+    each group is read in one scan, and ``columns`` are selected by exact,
+    case-sensitive name; a column a file lacks reads as null.  The groups are
+    unioned by name.  Only the distinct headers and the file list of each,
+    which Spark's own file listing already holds on the driver, are collected.
+    Each row carries ``file_path``.
+    """
+    layouts = (file_headers(spark, path).groupBy("names")
+               .agg(F.collect_list("file_path").alias("files"))
+               .limit(MAX_LAYOUTS + 1).collect())
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"more than {MAX_LAYOUTS} distinct CSV headers under {path}")
+    out = None
+    for layout in layouts:
+        names = list(layout["names"])
+        scan = with_source_file(read_csv(spark, list(layout["files"]), multi_line, recursive=False),
+                                "file_path")
+        if set(scan.columns) - {"file_path"} != set(names):
+            # Spark renames repeated or empty header names; read them by position then.
+            scan = scan.toDF(*names[:len(scan.columns) - 1], "file_path")
+        part = scan.select(*[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c)
+                             for c in columns], "file_path")
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in columns) + ", file_path STRING")
+    return out
+

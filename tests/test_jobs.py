@@ -304,3 +304,17 @@ def test_stream_ingest_writes_each_record_once_across_restarts(spark):
     assert len(rejects) == 1 and rejects[0].error_reason == "Missing Revenue"
     assert json.loads(rejects[0].raw_record)["Title"] == 'B, the "second"'
     assert outcomes == [(1, "loaded", ""), (2, "rejected", "Missing Revenue"), (3, "loaded", "")]
+
+
+def test_read_by_header_maps_reordered_and_missing_columns(spark):
+    root = _scratch()
+    # Made-up files: the same columns in two orders, and one lacking a column.
+    with open(os.path.join(root, "a.csv"), "w") as fh:
+        fh.write("id,Title,Year\n1,Alpha,2001\n")
+    with open(os.path.join(root, "b.csv"), "w") as fh:
+        fh.write('Year,id,Title\n2002,2,"Beta, two"\n')
+    with open(os.path.join(root, "c.csv"), "w") as fh:
+        fh.write("id,Title\n3,Gamma\n")
+    rows = csv_source.read_by_header(spark, root, ["id", "Title", "Year"]).collect()
+    got = sorted((r["id"], r["Title"], r["Year"]) for r in rows)
+    assert got == [("1", "Alpha", "2001"), ("2", "Beta, two", "2002"), ("3", "Gamma", None)]
