@@ -233,8 +233,8 @@ def sample_rejects_per_reason(
 ) -> DataFrame:
     """Up to ``k`` random strict rejects per rejection message.
 
-    Each (message, record) pair gets a random key; the ``k`` smallest keys per
-    message are a uniform sample, found exactly with the salted two-round
+    Each (message, record) pair gets a pseudo-random key; the ``k`` smallest keys
+    per message are a uniform sample, found exactly with the salted two-round
     top-k (``top_k_per_group``): first within (message, salt) buckets, then
     per message over at most k per bucket.  A message carried by a third of
     all rows is thus ranked across every core instead of in one task.
@@ -243,7 +243,9 @@ def sample_rejects_per_reason(
     pairs = (v.filter(~F.col("strict_is_valid"))
              .select("row_id", F.col("strict_error_reason").alias("error_reason"),
                      F.explode(F.array_distinct("strict_reasons")).alias("reason"))
-             .withColumn("u", F.rand(seed)))
+             # A seeded hash of (record, message): as good as random for sampling,
+             # and the same on every recomputation, whatever the row order.
+             .withColumn("u", F.xxhash64(F.lit(seed), F.col("row_id"), F.col("reason"))))
     ranked = top_k_per_group(pairs, ["reason"], [F.col("u"), F.col("row_id")], k,
                              salt=F.xxhash64("row_id"))
     return ranked.select("reason", "row_id", "error_reason")
