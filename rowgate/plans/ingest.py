@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from rowgate.functions.json import record_json
 
 from rowgate.operators.projection import typed_columns
-from rowgate.operators.rejects import reject_envelope, reject_log_envelope, stamp_audit_columns
+from rowgate.operators.rejects import reject_envelope, reject_log_envelope
 from rowgate.operators.validation import annotate
 from rowgate.rules import RuleSet, cell_resolver, compile_checks
 from rowgate.sinks.publish import publish_split, read_published

@@ -18,7 +18,7 @@ from rowgate.rules import bundled_spec, rules_from_spec
 from rowgate.sinks import tables
 from rowgate.sinks.publish import publish_run, read_published
 from rowgate.sources import csv as csv_source
-from rowgate.sources.tables import MOVIE_HEADERS, REJECT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from rowgate.sources.tables import MOVIE_HEADERS, REJECT_SCHEMA, STAGING_SCHEMA
 
 
 def _scratch():
