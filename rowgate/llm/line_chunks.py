@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from rowgate.llm.staging import staged, unwrapped, wrapped
+from rowgate.llm.staging import pinned, staged, unwrapped, wrapped
 
 _MASK = 2 ** 64 - 1
 
@@ -76,13 +76,13 @@ def without_repeated_lines(docs: DataFrame, text_column: str = "text") -> DataFr
              .groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "content"))).alias("later")))
     compared = (chunked.select("row", "row_id", text.alias("text")).join(later, "row_id", "left")
                 .withColumn("gone", F.expr("filter(later, c -> substring(text, int(c.start) + 1, int(c.end - c.start)) = c.content)")))
-    return compared.select(
+    return pinned(compared.select(
         "row", F.when(F.coalesce(F.size("gone"), F.lit(0)) < 1, F.col("text")).otherwise(F.expr(
             "aggregate(gone, struct(0L AS at, '' AS kept), (s, c) -> struct(c.end AS at,"
             " concat(s.kept, substring(text, int(s.at) + 1, int(c.start - s.at))) AS kept),"
             " s -> concat(s.kept, substring(text, int(s.at) + 1)))")).alias("text"),
         F.greatest(F.coalesce(F.size("gone"), F.lit(0)), F.lit(0)).cast("long").alias("removed_chunks"),
-        F.expr("coalesce(aggregate(gone, 0L, (n, c) -> n + c.end - c.start), 0L)").alias("removed_chars"))
+        F.expr("coalesce(aggregate(gone, 0L, (n, c) -> n + c.end - c.start), 0L)").alias("removed_chars")), "lines")
 
 
 def deduplicated_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:

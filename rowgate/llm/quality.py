@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.staging import unwrapped
+from rowgate.llm.staging import pinned, unwrapped
 
 SPACES = " \t\n\x0b\x0c\r"
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -86,7 +86,7 @@ def ledger(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] =
     total = F.lit(0).cast("long")
     for bit in bits:
         total = total.bitwiseOR(bit.cast("long"))
-    return measured.withColumn("failed_rules", total)
+    return pinned(pinned(measured, "measured").withColumn("failed_rules", total), "judged")
 
 
 def passes(policy: str, rules: tuple[Rule, ...] = RULES) -> Column:

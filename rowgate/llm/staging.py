@@ -42,3 +42,12 @@ def unwrapped(df: DataFrame, **columns) -> DataFrame:
     old = [F.col("row").getField(f.name).alias(f.name) for f in df.schema["row"].dataType.fields
            if f.name.lower() not in new]
     return df.select(*old, *[c.alias(n) for n, c in columns.items()])
+
+
+def pinned(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with its columns computed before any later filter.
+
+    Filters are not moved below an observed-metrics node, so a filter on a computed column reads its
+    value instead of repeating the whole computation inside the condition.
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
