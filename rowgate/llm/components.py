@@ -15,15 +15,15 @@ def connected(links: DataFrame) -> DataFrame:
     chains shorten by half or more; labels only fall, and the passes end when none does.
     """
     both = staged(links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-                               .alias("l")).select("l.*").distinct(), "links")
+                               .alias("l")).select("l.*").distinct(), "links", narrow=True)
     labels = staged(both.groupBy(F.col("a").alias("id"))
-                    .agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("component")), "labels")
+                    .agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("component")), "labels", narrow=True)
     while True:
         near = (both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("component").alias("near")))
         lower = (labels.join(near, labels.id == near.a)
                  .select("id", F.col("component").alias("before"), F.least("component", "near").alias("label")))
         own = labels.select(F.col("id").alias("label"), F.col("component").alias("next"))
-        new = staged(lower.join(own, "label").select("id", "before", F.least("label", "next").alias("component")), "labels")
+        new = staged(lower.join(own, "label").select("id", "before", F.least("label", "next").alias("component")), "labels", narrow=True)
         labels = new.select("id", "component")
         if new.filter("component < before").isEmpty():
             return labels

@@ -66,7 +66,7 @@ def without_repeated_lines(docs: DataFrame, text_column: str = "text") -> DataFr
     places = chunked.select("row_id", F.explode("chunks").alias("c")).select("row_id", "c.*")
     repeated = (places.groupBy("hash").agg(F.min("row_id").alias("first_row"), F.count("*").alias("n"))
                 .filter("n > 1").select("hash", "first_row"))
-    found = staged(places.join(repeated, "hash"), "repeated-chunks")
+    found = staged(places.join(repeated, "hash"), "repeated-chunks", narrow=True)
     first = (found.filter("row_id = first_row").groupBy("hash", "row_id")
              .agg(F.min(F.struct("start", "end")).alias("at")))
     contents = staged(chunked.select("row_id", text.alias("text")).join(first, "row_id").select(

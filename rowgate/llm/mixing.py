@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
     named = weights.select(F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), "source")).alias("source"),
                            F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"))
     sizes = staged(ranges.groupBy("source").agg(F.sum("size").alias("source_size")).join(named, "source", "left")
-                   .fillna({"weight": 0.0}), "mix-sources")
+                   .fillna({"weight": 0.0}), "mix-sources", narrow=True)
     plan = (source_targets(sizes, share, most)
             .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                         .otherwise(0))
@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
            .withColumn("middle", F.col("before") + F.sum("size").over(inside) - F.col("size") / 2)
            .filter("middle <= rest").groupBy("source").agg(F.max("key").alias("last_key")))
     plan = staged(plan.join(last.select("source", F.col("range").alias("last_range")), "source", "left")
-                  .join(cut, "source", "left"), "mix-plan")
+                  .join(cut, "source", "left"), "mix-plan", narrow=True)
     if plan.count() <= SENT_SOURCES:
         plan = F.broadcast(plan)
     sampled = (F.col("range") < F.col("last_range")) | (

@@ -96,13 +96,13 @@ def _linked(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             F.min(F.struct(rank.alias("rank"), "id", "component")).alias("leader"),
             F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low < high").select("key", "leader.id", "leader.component"))
-        led = staged(labelled.join(leaders.select("key", F.col("id").alias("leader"), F.col("component").alias("of")), "key"), "led")
+        led = staged(labelled.join(leaders.select("key", F.col("id").alias("leader"), F.col("component").alias("of")), "key"), "led", narrow=True)
         links = staged(_compared(led.filter("component != of").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-                                 .distinct(), sets, percent), "links")
+                                 .distinct(), sets, percent), "links", narrow=True)
         found = not links.isEmpty()
         buckets = led.filter("id != leader").select("key", "id", "n_shingles")
         labels = _joined(labels, links) if found else labels
-        labelled = staged(buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "open")
+        labelled = staged(buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "open", narrow=True)
         by_component = labelled.groupBy("key", "component").count()
         n_open = by_component.groupBy("key").agg(
             ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("n")).agg(F.sum("n")).first()[0]
@@ -115,7 +115,7 @@ def _linked(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = (one.join(other, "key").filter("component_a < component_b")
                      .filter(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
                      .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
-            return _joined(labels, staged(_compared(pairs, sets, percent), "links"))
+            return _joined(labels, staged(_compared(pairs, sets, percent), "links", narrow=True))
         first = False
 
 
@@ -129,7 +129,7 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     merged = connected(ends.filter("a != b")).select(F.col("id").alias("c"), "component")
     old = known.join(merged, "c", "left").select("id", F.coalesce("component", "c").alias("component"))
     new = merged.select(F.col("c").alias("id"), "component")
-    return staged(old.union(new).groupBy("id").agg(F.min("component").alias("component")), "components")
+    return staged(old.union(new).groupBy("id").agg(F.min("component").alias("component")), "components", narrow=True)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 24, rows: int = 4,
@@ -171,12 +171,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     sketched = staged(wrapped(docs).mapInArrow(sketch, schema), "sketches")
     doc_id = F.col("row").getField(id_column)
     classes = staged(sketched.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("row_id").alias("id"), F.min(F.struct(doc_id.isNull().alias("none"), doc_id.alias("doc"), "row_id")).alias("first")), "classes")
+        F.min("row_id").alias("id"), F.min(F.struct(doc_id.isNull().alias("none"), doc_id.alias("doc"), "row_id")).alias("first")), "classes", narrow=True)
 
     keyed = classes.select("id").join(sketched.select(F.col("row_id").alias("id"), "n_shingles", "keys"), "id").select(
         "id", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
-    buckets = staged(keyed.join(shared, "key"), "buckets")
+    buckets = staged(keyed.join(shared, "key"), "buckets", narrow=True)
     texts = sketched.select(F.col("row_id").alias("id"), F.col("row").getField(text_column).alias("text"))
     sets = staged(texts.join(buckets.select("id").distinct(), "id", "left_semi")
                   .mapInArrow(full_sets, "id long, shingles binary"), "shingles")

@@ -15,13 +15,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, narrow: bool = False) -> DataFrame:
     """``df`` written once under the shared folder and read back.
 
     Later steps read the written rows, so a lost executor repeats a scan and never the work
-    behind it, and row ids given before the write stay the same in every later read.
+    behind it, and row ids given before the write stay the same in every later read.  A ``narrow`` table, of a
+    few numbers a row, is written in an eighth as many files as a shuffle has partitions.
     """
     path = new_work_dir(df.sparkSession, name)
+    if narrow:
+        df = df.coalesce(max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8))
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
