@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.text import control_trim, strip_text
 
+# All patterns end in \z: in Java, $ also matches before a last line end such as U+0085.
 # Strict integer: optional sign and ASCII digits.
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Strict number: optional sign, digits with optional point and digits (or a
 # point and digits), optional exponent.
-STRICT_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+STRICT_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Lenient integer: optional sign, then digits with optional point and digits, or
 # a point and optional digits.  The value is the part before the point.
-LENIENT_INT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)$"
+LENIENT_INT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]*)\z"
 # Lenient float: a decimal with optional exponent and optional f/F/d/D suffix.
-LENIENT_FLOAT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
+LENIENT_FLOAT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
 # Lenient special values, compared in lower case: NaN, inf or Infinity with an optional sign.
 LENIENT_NAN = ("nan", "+nan", "-nan")
 LENIENT_POS_INF = ("inf", "+inf", "infinity", "+infinity")

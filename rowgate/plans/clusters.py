@@ -40,7 +40,7 @@ def link_groups(records: DataFrame) -> DataFrame:
     return by_year.unionByName(by_director)
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """(row_id, cluster_id) with cluster_id the smallest row_id of the component.
 
     Each round, a link group takes the smallest label of its members and a
@@ -56,7 +56,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     shared_root(spark)
     members = memberships.checkpoint()
     labels = members.select("row_id").distinct().withColumn("label", F.col("row_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         with_labels = members.join(labels, "row_id")
         group_min = with_labels.groupBy("link").agg(F.min("label").alias("glabel"))
         hop = (with_labels.join(group_min, "link").groupBy("row_id")
@@ -70,10 +70,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
         fell = new.filter(F.col("label") < F.col("old")).limit(1).count()
         labels = new.select("row_id", "label")
         if fell == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "cluster_id")
+            return labels.withColumnRenamed("label", "cluster_id")
 
 
 def movie_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,10 +29,6 @@ from pyspark.sql import functions as F
 
 from rowgate.functions import numbers, text
 
-# A rule set describes the fields of one dataset; more rows than this means
-# the input is not rule data.
-MAX_RULES = 10_000
-
 REASON_SEPARATOR = "; "
 
 KIND_MISSING = "missing"
@@ -123,16 +119,13 @@ def rule_sets_from_table(rules: DataFrame, dataset: str, profiles: Iterable[str]
     """Read one dataset's rules under several profiles with a single small collect.
 
     Rows equal in dataset, profile and source column are copies, so one is
-    kept.  At most ``MAX_RULES`` rows are brought to the driver.
+    kept.  The rules of the dataset, one row for each field, come to the driver.
     """
     profiles = list(profiles)
     picked = (
         rules.filter((F.col("dataset") == dataset) & F.col("profile").isin(profiles))
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(picked) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules for {dataset}")
     out = {}
     for profile in profiles:
         unique = {}

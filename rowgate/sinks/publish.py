@@ -9,7 +9,8 @@ rows of a run visible through a single commit marker:
 Readers (``read_published``) only read run folders that have a marker, so a
 reader sees either every table of a run or none of them.  Creating one small
 file is atomic on HDFS, local disks and object stores alike.  A run that fails
-before its marker is created removes the folders it wrote and re-raises.
+before its marker is created removes the folders it wrote and re-raises.  A run
+id that was used before is refused before anything is written.
 Loads are assumed to come from one writer at a time.
 """
 
@@ -40,10 +41,22 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
     return [s.getPath().getName() for s in stats if not s.getPath().getName().startswith(".")]
 
 
-def read_published(spark: SparkSession, root: str, table: str, schema: str | StructType) -> DataFrame:
-    """Rows of ``table`` from committed runs only."""
+def _refuse_used(spark: SparkSession, paths: list[str]) -> None:
+    """Raise before anything is written when a run's folders or marker exist already."""
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            raise FileExistsError(f"this run id was used before: {path} exists")
+
+
+def read_published(spark: SparkSession, root: str, table: str, schema: str | StructType,
+                   runs: list[str] | None = None) -> DataFrame:
+    """Rows of ``table`` from committed runs only.
+
+    To read several tables as of one moment, list ``committed_runs`` once and pass it as ``runs``.
+    """
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    paths = [f"{root}/{table}/run={r}" for r in committed_runs(spark, root)]
+    paths = [f"{root}/{table}/run={r}" for r in (committed_runs(spark, root) if runs is None else runs)]
     fs_paths = []
     for path in paths:
         fs, p = _fs(spark, path)
@@ -68,6 +81,7 @@ def publish_run(
     commit; an exception it raises aborts the run like any write failure.
     """
     run_id = run_id or uuid.uuid4().hex
+    _refuse_used(spark, [f"{root}/{COMMITS}/{run_id}", *[f"{root}/{t}/run={run_id}" for t in outputs]])
     written = []
     try:
         for table, df in outputs.items():
@@ -116,6 +130,7 @@ def publish_split(
     """
     run_id = run_id or uuid.uuid4().hex
     pending = f"{root}/{PENDING}/run={run_id}"
+    _refuse_used(spark, [f"{root}/{COMMITS}/{run_id}", pending, *[f"{root}/{t}/run={run_id}" for t in tables]])
     made = [pending]
     columns = [table_column, *dict.fromkeys(c for cols in tables.values() for c in cols)]
     try:

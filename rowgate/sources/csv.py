@@ -9,9 +9,10 @@ many files (a landing folder), not from splitting one file; pass
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
@@ -25,8 +26,13 @@ CSV_OPTIONS = {
 }
 
 
+def scanned_file() -> Column:
+    """The path of the file a row came from, as its name is written on disk."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True,
-             recursive: bool = True) -> DataFrame:
+             recursive: bool = True, schema: str | None = None) -> DataFrame:
     """Headered CSV files as all-text columns named by the header.
 
     A folder is read recursively; each row carries ``source_file``, the path
@@ -35,8 +41,8 @@ def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    df = reader.csv(path)
-    return df.withColumn("__file", F.col("_metadata.file_path"))
+    df = reader.csv(path, schema=schema)
+    return df.withColumn("__file", scanned_file())
 
 
 def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
@@ -46,12 +52,12 @@ def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
 
 def read_movie_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """Raw movie records from headered CSV files, tagged with their file path."""
-    return with_source_file(read_csv(spark, path, multi_line), "file_path")
+    return read_by_header(spark, path, multi_line=multi_line)
 
 
 def read_reject_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Reject-log CSV files with whatever columns they carry, as text, plus ``log_file``."""
-    return with_source_file(read_csv(spark, path), "log_file")
+    return read_by_header(spark, path).withColumnRenamed("file_path", "log_file")
 
 
 def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -62,7 +68,7 @@ def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     number, so no file is read whole and no driver loop is needed.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("file_path"),
+             .select(F.col("value"), scanned_file().alias("file_path"),
                      F.col("_metadata.file_block_start").alias("block_start"))
              .filter(F.col("block_start") == 0)
              .withColumn("seq", F.monotonically_increasing_id()))
@@ -74,12 +80,12 @@ def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return first.select("file_path", names.alias("names"))
 
 
-# Distinct header layouts are few (one per file format, not per file); more than
-# this means the files are not one dataset.
-MAX_LAYOUTS = 1_000
+def _as_written(path: str) -> str:
+    """``path`` with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
-def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence[str],
+def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None,
                    multi_line: bool = True) -> DataFrame:
     """Records of every CSV file under ``path``, cells addressed by exact header name.
 
@@ -88,25 +94,24 @@ def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence
     mislabelled.  Here files are grouped by their header (``file_headers``),
     each group is read in one scan, and ``columns`` are selected by exact,
     case-sensitive name; a column a file lacks reads as null.  The groups are
-    unioned by name.  Only the distinct headers and the file list of each,
+    unioned by name.  Without ``columns``, every name that any file has is read.  Only the distinct headers and the file list of each,
     which Spark's own file listing already holds on the driver, are collected.
     Each row carries ``file_path``.
     """
     layouts = (file_headers(spark, path).groupBy("names")
                .agg(F.collect_list("file_path").alias("files"))
-               .limit(MAX_LAYOUTS + 1).collect())
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} distinct CSV headers under {path}")
+               .collect())
+    if columns is None:
+        columns = list(dict.fromkeys(name for layout in layouts for name in layout["names"] if name))
     out = None
     for layout in layouts:
         names = list(layout["names"])
-        scan = with_source_file(read_csv(spark, list(layout["files"]), multi_line, recursive=False),
-                                "file_path")
-        if set(scan.columns) - {"file_path"} != set(names):
-            # Spark renames repeated or empty header names; read them by position then.
-            scan = scan.toDF(*names[:len(scan.columns) - 1], "file_path")
-        part = scan.select(*[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c)
-                             for c in columns], "file_path")
+        # Cells are read by position and named here: the names are known, and Spark's own look at a
+        # header fails on file names with brackets.
+        scan = read_csv(spark, [_as_written(f) for f in layout["files"]], multi_line, recursive=False,
+                        schema=", ".join(f"`{k}` STRING" for k in range(len(names))))
+        part = scan.select(*[(F.col(f"`{names.index(c)}`") if c in names else F.lit(None).cast("string")).alias(c)
+                             for c in columns], F.col("__file").alias("file_path"))
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in columns) + ", file_path STRING")

@@ -60,38 +60,14 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# A scan this large is worth spreading over all cores when it has fewer splits.
-SPREAD_MIN_BYTES = 4 << 20
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A Parquet table ``<folder>/<name>.parquet``.
 
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
-
-
-def spread(spark: SparkSession, df: DataFrame, path: str, key: str | None = None) -> DataFrame:
-    """Hash-partition a scan over the session's cores when it has fewer splits than cores.
-
-    A Parquet row group is never split, so a table stored as a few large row
-    groups scans in a few tasks however many cores there are; every narrow
-    step after the scan (validation, parsing) then runs in those tasks too.
-    Only then, and only for inputs of at least ``SPREAD_MIN_BYTES``, are the
-    rows hashed on ``key`` (default: the first column, an id in these tables)
-    into ``defaultParallelism`` partitions.  A large table stored as many
-    files or row groups already scans in parallel and is returned unchanged,
-    so no shuffle is added at scale.
+    Spark never splits a row group.  For a table stored as a few large ones, ``partitions`` deals the
+    rows out evenly; by default there is no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _stored_bytes(spark, path) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores, F.col(f"`{key or df.columns[0]}`"))
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet``, spread over the cores when it scans narrow."""
-    path = table_path(folder, name)
-    return spread(spark, spark.read.parquet(path), path)
+    table = spark.read.parquet(table_path(folder, name))
+    return table.repartition(partitions) if partitions else table
 
 
 def movie_records(landed: DataFrame) -> DataFrame:

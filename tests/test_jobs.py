@@ -16,7 +16,7 @@ from rowgate.plans import clusters, merge, staging
 from rowgate.plans.ingest import ingest_strict
 from rowgate.rules import bundled_spec, rules_from_spec
 from rowgate.sinks import tables
-from rowgate.sinks.publish import publish_run, read_published
+from rowgate.sinks.publish import publish_run, publish_split, read_published
 from rowgate.sources import csv as csv_source
 from rowgate.sources.tables import MOVIE_HEADERS, REJECT_SCHEMA, STAGING_SCHEMA
 
@@ -105,8 +105,8 @@ def test_publish_is_all_or_nothing(spark):
 
 def _records(spark):
     # Made-up raw movie cells: one valid record, one with a blank revenue.
-    rows = [("f1.csv", 1, "1", "A", "Drama", "d", "x", "y", "2014", "121", "8.1", "757074", "333.13", "76"),
-            ("f1.csv", 2, "8", "B", None, "d", "x", "y", "2016", "89", "6.4", "2490", "", "60")]
+    rows = [("f1.csv", 1, "57", "A", "Drama", "d", "x", "y", "1987", "103", "6.7", "41250", "12.5", "58"),
+            ("f1.csv", 2, "63", "B", None, "d", "x", "y", "1994", "97", "5.2", "3310", "", "44")]
     schema = "source_file string, row_id long, " + ", ".join(f"`{h}` string" for h in MOVIE_HEADERS)
     return spark.createDataFrame(rows, schema)
 
@@ -248,7 +248,6 @@ def test_batch_scoped_ids_unique_across_batches_with_many_partitions(spark):
 
 
 def test_publish_split_is_all_or_nothing_in_one_pass(spark):
-    from rowgate.sinks.publish import publish_split
 
     root = _scratch()
     rows = spark.createDataFrame([("clean", 1, None), ("rejects", None, "x"), ("clean", 2, None)],
@@ -281,8 +280,8 @@ def test_stream_ingest_writes_each_record_once_across_restarts(spark):
     header = ",".join(f'"{h}"' for h in ["row_id", *MOVIE_HEADERS])
     # Made-up landed files: two valid records and one with a blank revenue.
     with open(os.path.join(landing, "a.csv"), "w") as fh:
-        fh.write(header + "\n1,1,A,Drama,d,x,y,2014,121,8.1,757074,333.13,76\n"
-                 '2,8,"B, the ""second""",,"line one\nline two",x,y,2016,89,6.4,2490,,60\n')
+        fh.write(header + "\n1,57,A,Drama,d,x,y,1987,103,6.7,41250,12.5,58\n"
+                 '2,63,"B, the ""second""",,"line one\nline two",x,y,1994,97,5.2,3310,,44\n')
     rs = rules_from_spec(bundled_spec("movies"), "strict")
     columns = ["row_id", *MOVIE_HEADERS]
 
@@ -318,3 +317,28 @@ def test_read_by_header_maps_reordered_and_missing_columns(spark):
     rows = csv_source.read_by_header(spark, root, ["id", "Title", "Year"]).collect()
     got = sorted((r["id"], r["Title"], r["Year"]) for r in rows)
     assert got == [("1", "Alpha", "2001"), ("2", "Beta, two", "2002"), ("3", "Gamma", None)]
+
+
+def test_used_run_id_is_refused_and_keeps_the_data(spark):
+    root = _scratch()
+    one = spark.createDataFrame([(1,)], "rank_num int")
+    publish_run(spark, root, {"clean": one}, run_id="day1")
+    with pytest.raises(FileExistsError):
+        publish_run(spark, root, {"clean": one}, run_id="day1")
+    with pytest.raises(FileExistsError):
+        publish_split(spark, root, one.selectExpr("'clean' AS table", "rank_num"), "table",
+                      {"clean": ["rank_num"]}, run_id="day1")
+    assert read_published(spark, root, "clean", "rank_num int").count() == 1
+
+
+def test_movie_files_are_read_by_header_name(spark):
+    from rowgate.sources.csv import read_movie_csv
+
+    root = _scratch()
+    # Made-up files: the same columns in another order, one missing, and names with odd characters.
+    files = {"movies 1.csv": "Title,Year\nA,1987\n", "movies [2].csv": "Year,Title\n1994,B\n", "a%20b.csv": "Title\nC\n"}
+    for name, content in files.items():
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write(content)
+    rows = {r.Title: (r.Year, os.path.basename(r.file_path)) for r in read_movie_csv(spark, root).collect()}
+    assert rows == {"A": ("1987", "movies 1.csv"), "B": ("1994", "movies [2].csv"), "C": (None, "a%20b.csv")}
