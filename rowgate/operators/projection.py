@@ -48,6 +48,12 @@ def typed_columns(records: DataFrame, rule_set: RuleSet, schema: str | StructTyp
     return cols
 
 
+def rule_schema(records: DataFrame, rule_set: RuleSet) -> str:
+    """The clean table's schema as the rule data alone describes it, in ``typed_columns`` order."""
+    return ", ".join(f"`{f.target_column}` {'string' if f.target_type == 'text' else f.target_type}"
+                     for f in _field_order(records, rule_set))
+
+
 def clean_projection(
     records: DataFrame,
     rule_set: RuleSet,

@@ -88,47 +88,19 @@ def stamp_audit_columns(
     id_base: Column | int | None = None,
     time_column: str = "created_at",
     time_type: str = "timestamp_ntz",
-    ids: Column | None = None,
 ) -> DataFrame:
     """Add a unique ``id`` and the load time.
 
-    By default ids are ``id_base`` plus monotonically_increasing_id, so they
-    are unique within the write without any shuffle or single-task
-    numbering; with ``id_base`` above the table's largest id they stay apart
-    from every stored id.  ``ids`` gives another id expression instead (see
-    ``batch_scoped_ids``).  The load time is one value for the whole statement.
+    Ids are ``id_base`` plus monotonically_increasing_id, so they are unique
+    within the write without any shuffle or single-task numbering; with
+    ``id_base`` above the table's largest id they stay apart from every stored
+    id.  The load time is one value for the whole statement.
     """
-    if ids is None:
-        if id_base is None:
-            id_base = 0
-        base = F.lit(id_base) if isinstance(id_base, int) else id_base
-        ids = base.cast("bigint") + F.monotonically_increasing_id()
+    if id_base is None:
+        id_base = 0
+    base = F.lit(id_base) if isinstance(id_base, int) else id_base
     return envelopes.select(
-        ids.alias("id"),
+        (base.cast("bigint") + F.monotonically_increasing_id()).alias("id"),
         *[F.col(c) for c in envelopes.columns],
         F.current_timestamp().cast(time_type).alias(time_column),
     )
-
-
-# Bit budget of a batch-scoped id: batch number, partition within the batch,
-# row within the partition (23 + 16 + 24 = 63 bits, so ids stay positive).
-BATCH_BITS, PARTITION_BITS, ROW_BITS = 23, 16, 24
-
-
-def batch_scoped_ids(batch_id: int) -> Column:
-    """Ids unique across every micro-batch of a stream, without reading stored ids.
-
-    monotonically_increasing_id holds the partition index above bit 33 and the
-    row's position below it; both are re-packed under the batch number.  A
-    batch beyond the budget fails instead of producing a repeated id.
-    """
-    if not 0 <= batch_id < (1 << BATCH_BITS):
-        raise ValueError(f"batch {batch_id} is beyond the id budget of {BATCH_BITS} bits")
-    mid = F.monotonically_increasing_id()
-    part = F.shiftrightunsigned(mid, 33)
-    row = mid.bitwiseAND(F.lit((1 << 33) - 1))
-    packed = (F.lit(batch_id << (PARTITION_BITS + ROW_BITS)).cast("bigint")
-              + F.shiftleft(part, ROW_BITS) + row)
-    fits = (part < F.lit(1 << PARTITION_BITS)) & (row < F.lit(1 << ROW_BITS))
-    return F.when(fits, packed).otherwise(
-        F.raise_error(F.lit("micro-batch too large for batch-scoped ids")).cast("bigint"))

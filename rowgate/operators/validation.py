@@ -19,6 +19,7 @@ from rowgate.rules import (
     drop_staged,
     reasons_array,
     reasons_text,
+    staged_messages,
     with_checks,
 )
 
@@ -30,8 +31,8 @@ def annotate(records: DataFrame, rule_set: RuleSet, prefix: str = "",
              keep_parsed: bool = False) -> DataFrame:
     """Add ``<prefix>reasons``, ``<prefix>error_reason`` and ``<prefix>is_valid``.
 
-    Blank flags and parsed values are computed in a first projection, the
-    messages and verdict in a second.  Between the two sits an observed-metrics
+    Blank flags and parsed values are computed in a first projection, each
+    field's message in a second and the verdict in a third.  After the first sits an observed-metrics
     node that reports the rows checked under this rule set.  Filters are not
     pushed through it, so a filter on the verdict reads the parsed values
     instead of inlining every parse into its predicate: each cell is parsed
@@ -43,6 +44,7 @@ def annotate(records: DataFrame, rule_set: RuleSet, prefix: str = "",
     name = f"rowgate_{rule_set.dataset}_{rule_set.profile}_checked_{next(_observations)}"
     staged = (with_checks(records, checks)
               .observe(name, F.count(F.lit(1)).alias("rows_checked"))
+              .withColumns(staged_messages(checks))
               .withColumns({
                   f"{prefix}reasons": reasons_array(checks),
                   f"{prefix}error_reason": reasons_text(checks),

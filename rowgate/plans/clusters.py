@@ -29,15 +29,14 @@ SEP = "\u0001"
 
 
 def link_groups(records: DataFrame) -> DataFrame:
-    """(row_id, link) memberships of valid records."""
+    """(row_id, link) memberships of valid records, both kinds from one pass over them."""
     name = F.lower(collapse_spaces(strip_text(F.col("Title"))))
     year = STRICT.parse(F.col("Year"), "int")
     director = F.lower(strip_text(F.col("Director")))
     base = records.select("row_id", name.alias("name"), year.alias("year"), director.alias("director"))
-    by_year = base.select("row_id", F.concat_ws(SEP, F.lit("y"), "name", F.col("year").cast("string")).alias("link"))
-    by_director = base.filter(F.col("director") != F.lit("")).select(
-        "row_id", F.concat_ws(SEP, F.lit("d"), "name", "director").alias("link"))
-    return by_year.unionByName(by_director)
+    by_year = F.concat_ws(SEP, F.lit("y"), "name", F.col("year").cast("string"))
+    by_director = F.when(F.col("director") != "", F.concat_ws(SEP, F.lit("d"), "name", "director"))
+    return base.select("row_id", F.explode(F.array_compact(F.array(by_year, by_director))).alias("link"))
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:

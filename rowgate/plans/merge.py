@@ -3,8 +3,10 @@
 * ``append_new_rows``: append only batch rows equal to no stored row (all
   columns, nulls equal), each distinct row once; a rerun appends nothing.
 * ``merge_by_key``: replace every stored row of a key present in the batch by
-  the batch's winner for that key, keep all other rows, and write the result
-  as a new table version in one write job.
+  the batch's winner for that key, keep all other rows, and publish the result
+  as the table's current version in one commit.
+* ``merge_history``: merge new states into a table that keeps every version of a
+  record with the time it held.
 * ``reload_new_envelopes``: append reject-log envelopes whose identity
   (source, decoded payload, reason) is not already stored.
 
@@ -14,13 +16,14 @@ frame is exactly what was appended and does not re-read the grown table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowgate.functions.json import decode_record, row_digest
 from rowgate.session import shared_root
+from rowgate.sinks.publish import publish_run, read_latest
 from rowgate.sinks.tables import append, append_stamped, identity_key, read_table_at
 from rowgate.sources.tables import AUDIT_SCHEMA
 
@@ -47,26 +50,46 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, schema: st
 def merge_by_key(
     spark: SparkSession,
     batch: DataFrame,
-    path: str,
-    out_path: str,
+    stored: DataFrame,
+    root: str,
+    table: str,
     keys: Sequence[str],
     order: Sequence[str],
-    schema: str,
+    on_step: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Write the stored table at ``path`` merged with ``batch`` to ``out_path``.
+    """Publish ``stored`` merged with ``batch`` as the current version of ``table`` in the load group ``root``.
 
+    Readers follow with ``read_latest``; until the commit, and after a failure, they see the version before.
     Per key the batch winner is the row with the largest ``order`` values,
     found with a max over a struct (partial aggregation, skew-safe).  Stored
     rows whose key the batch holds are dropped by a left anti join.
     """
-    stored = read_table_at(spark, path, schema)
     cols = stored.columns
     winners = (batch.groupBy(*keys)
                .agg(F.max(F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"v_{c}") for c in cols])).alias("w"))
                .select(*[F.col(f"w.v_{c}").alias(c) for c in cols]))
     kept = stored.join(winners.select(*keys), list(keys), "left_anti")
-    kept.unionByName(winners).write.mode("errorifexists").parquet(out_path)
-    return read_table_at(spark, out_path, schema)
+    publish_run(spark, root, {table: kept.unionByName(winners)}, on_step=on_step)
+    return read_latest(spark, root, table, stored.schema)
+
+
+def merge_history(versions: DataFrame, states: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """``versions`` (key, valid_from, valid_to, values) after the new ``states`` (key, valid_from, rank, values).
+
+    At one instant a new state wins over a stored version, and the largest ``rank`` among new ones.
+    A state equal to the one before it is dropped, and every ``valid_to`` is worked out anew, so late
+    states take their place in the past and a repeated merge changes nothing.  Null values count as "".
+    """
+    texts = [F.coalesce(F.col(v), F.lit("")).alias(v) for v in values]
+    old = versions.select(key, "valid_from", F.struct(F.lit(False).alias("new"), F.lit(None).cast("bigint").alias("rank"), *texts).alias("s"))
+    new = states.select(key, "valid_from", F.struct(F.lit(True).alias("new"), F.col("rank").cast("bigint").alias("rank"), *texts).alias("s"))
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    state = F.struct(*values)
+    return (old.unionByName(new).groupBy(key, "valid_from").agg(F.max("s").alias("s"))
+            .select(key, "valid_from", *[F.col(f"s.{v}").alias(v) for v in values])
+            .withColumn("before", F.lag(state).over(in_time)).filter(~F.col("before").eqNullSafe(state))
+            .withColumn("valid_to", F.lead("valid_from").over(in_time))
+            .select(key, "valid_from", "valid_to", *values))
 
 
 def _identity(envelopes: DataFrame) -> list[Column]:

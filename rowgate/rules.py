@@ -238,8 +238,9 @@ class FieldCheck:
 
     ``blank`` and ``parsed`` read the raw cell; ``kind`` and ``message`` are
     written over ``blank_ref`` and ``parsed_ref``, the names those two values
-    get in a first projection.  Evaluating in two projections keeps each parse
-    computed once per row and keeps generated code small.
+    get in a first projection.  ``message_ref`` names the message once a second
+    projection holds it.  Each parse and message is then computed once per row,
+    and generated code stays small.
     """
 
     rule: FieldRule
@@ -247,6 +248,7 @@ class FieldCheck:
     parsed: Column | None  # typed value, null when blank or unparsable; None for text
     blank_ref: str
     parsed_ref: str | None
+    message_ref: str
 
     def _staged(self):
         b = F.col(self.blank_ref)
@@ -314,6 +316,7 @@ def compile_field(rule: FieldRule, dialect: Dialect, cell: Column, tag: str) ->
         parsed=parsed,
         blank_ref=f"__{tag}_blank",
         parsed_ref=None if parsed is None else f"__{tag}_value",
+        message_ref=f"__{tag}_message",
     )
 
 
@@ -345,6 +348,11 @@ def with_checks(df: DataFrame, checks: list[FieldCheck]) -> DataFrame:
     return df.withColumns(staged_inputs(checks))
 
 
+def staged_messages(checks: Iterable[FieldCheck]) -> dict[str, Column]:
+    """Second-projection columns: each field's message, from which the verdict is derived."""
+    return {c.message_ref: c.message for c in checks}
+
+
 def drop_staged(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("__")])
 
@@ -359,7 +367,7 @@ def drop_staged(df: DataFrame) -> DataFrame:
 
 def reasons_array(checks: Iterable[FieldCheck]) -> Column:
     """Messages of failing fields in rule order; an empty array when valid."""
-    msgs = [c.message for c in checks]
+    msgs = [F.col(c.message_ref) for c in checks]
     if not msgs:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*msgs))
@@ -367,7 +375,7 @@ def reasons_array(checks: Iterable[FieldCheck]) -> Column:
 
 def reasons_text(checks: Iterable[FieldCheck]) -> Column:
     """Messages of failing fields joined with "; " in rule order; "" when valid."""
-    msgs = [c.message for c in checks]
+    msgs = [F.col(c.message_ref) for c in checks]
     if not msgs:
         return F.lit("")
     return F.concat_ws(REASON_SEPARATOR, *msgs)
@@ -375,7 +383,7 @@ def reasons_text(checks: Iterable[FieldCheck]) -> Column:
 
 def all_pass(checks: Iterable[FieldCheck]) -> Column:
     """True when no field fails; never null."""
-    msgs = [c.message for c in checks]
+    msgs = [F.col(c.message_ref) for c in checks]
     if not msgs:
         return F.lit(True)
     return F.coalesce(*msgs).isNull() if len(msgs) > 1 else msgs[0].isNull()

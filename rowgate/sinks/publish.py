@@ -68,6 +68,11 @@ def read_published(spark: SparkSession, root: str, table: str, schema: str | Str
     return df.select(*[F.col(f.name) for f in st.fields])
 
 
+def read_latest(spark: SparkSession, root: str, table: str, schema: str | StructType) -> DataFrame:
+    """A table of which every run publishes a whole new version: the rows of the newest one."""
+    return read_published(spark, root, table, schema, committed_runs(spark, root)[-1:])
+
+
 def publish_run(
     spark: SparkSession,
     root: str,

@@ -26,14 +26,12 @@ from pyspark.sql.types import StructType
 
 from rowgate.functions.json import record_json
 from rowgate.operators.projection import typed_columns
-from rowgate.operators.rejects import (
-    batch_scoped_ids,
-    reject_log_envelope,
-    stamp_audit_columns,
-)
+from rowgate.operators.rejects import reject_log_envelope, stamp_audit_columns
 from rowgate.operators.validation import annotate
 from rowgate.rules import RuleSet, cell_resolver, compile_checks
+from rowgate.sinks.publish import _fs
 from rowgate.sources.csv import CSV_OPTIONS
+from rowgate.streaming.numbering import number_rows
 
 
 def read_csv_stream(spark: SparkSession, landing: str, columns: Sequence[str],
@@ -74,7 +72,8 @@ def ingest_stream(
 
     Each micro-batch is validated once and written in one pass: every record
     gives its clean row or stamped reject envelope, plus an outcome row, and
-    the rows are written partitioned by table under ``batch=<id>``.  Read a
+    the rows are written partitioned by table under ``batch=<id>``.  Rejects
+    then get their ids (see ``streaming.numbering``).  Read a
     table back with ``read_stream_table``.
     """
     stream = read_csv_stream(spark, landing, columns, max_files_per_trigger)
@@ -94,9 +93,9 @@ def ingest_stream(
             return F.lit(None).cast(type_name)
 
         loaded_or_rejected = F.struct(
-            F.when(ok, F.lit("clean")).otherwise(F.lit("rejects")).alias("table"),
+            F.when(ok, F.lit("clean")).otherwise(F.lit("unnumbered")).alias("table"),
             *[F.when(ok, c).alias(f.name) for c, f in zip(clean, clean_fields)],
-            F.when(~ok, batch_scoped_ids(batch_id)).alias("id"),
+            F.when(~ok, F.monotonically_increasing_id()).alias("id"),
             F.when(~ok, F.col("source_file")).alias("source_file"),
             F.when(~ok, record_json(cells, "empty")).alias("raw_record"),
             F.when(~ok, F.col("error_reason")).alias("error_reason"),
@@ -110,7 +109,13 @@ def ingest_stream(
             none("timestamp_ntz").alias("created_at"), F.col(key).cast("bigint").alias(key),
             F.when(ok, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"))
         rows = annotated.select(F.inline(F.array(loaded_or_rejected, outcome)))
-        rows.write.mode("overwrite").partitionBy("table").parquet(f"{target}/batch={batch_id}")
+        out = f"{target}/batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy("table").parquet(out)
+        fs, written = _fs(spark, f"{out}/table=unnumbered")
+        if fs.exists(written):
+            number_rows(spark, written.toString(), rows.drop("table").schema, target, batch_id,
+                        f"{out}/table=rejects")
+            fs.delete(written, True)
 
     return _start(stream, load, checkpoint, available_now)
 
@@ -146,9 +151,12 @@ def reload_rejects_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         envelopes = reject_log_envelope(batch, log_path="file_path", payload_columns=list(columns))
-        stamped = stamp_audit_columns(envelopes, time_column="rejected_at", time_type="timestamp",
-                                      ids=batch_scoped_ids(batch_id))
-        stamped.write.mode("overwrite").parquet(f"{audit_target}/batch={batch_id}")
+        stamped = stamp_audit_columns(envelopes, time_column="rejected_at", time_type="timestamp")
+        fs, written = _fs(spark, f"{audit_target}/_written/batch={batch_id}")
+        stamped.write.mode("overwrite").parquet(written.toString())
+        number_rows(spark, written.toString(), stamped.schema, audit_target, batch_id,
+                    f"{audit_target}/batch={batch_id}")
+        fs.delete(written, True)
 
     return _start(stream, load, checkpoint, available_now)
 

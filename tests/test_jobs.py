@@ -16,7 +16,7 @@ from rowgate.plans import clusters, merge, staging
 from rowgate.plans.ingest import ingest_strict
 from rowgate.rules import bundled_spec, rules_from_spec
 from rowgate.sinks import tables
-from rowgate.sinks.publish import publish_run, publish_split, read_published
+from rowgate.sinks.publish import publish_run, publish_split, read_latest, read_published
 from rowgate.sources import csv as csv_source
 from rowgate.sources.tables import MOVIE_HEADERS, REJECT_SCHEMA, STAGING_SCHEMA
 
@@ -144,20 +144,26 @@ def test_append_new_rows_is_idempotent(spark):
     assert spark.read.parquet(path).count() == 4
 
 
-def test_merge_by_key_keeps_latest_winner(spark):
+def test_merge_by_key_publishes_the_latest_winner(spark):
     root = _scratch()
-    path = os.path.join(root, "t")
-    spark.createDataFrame([("a", 1, "old"), ("a", 1, "old"), ("b", 2, "keep")], "title string, year int, v string") \
-        .write.parquet(path)
+    stored = spark.createDataFrame([("a", 1, "old"), ("a", 1, "old"), ("b", 2, "keep")], "title string, year int, v string")
     batch = spark.createDataFrame([("a", 1, "new1", 5, 1), ("a", 1, "new2", 5, 2), ("c", 3, "ins", 1, 1)],
                                   "title string, year int, v string, ts int, rid int")
-    out = merge.merge_by_key(spark, batch, path, os.path.join(root, "o1"), ["title", "year"], ["ts", "rid"],
-                             "title string, year int, v string")
-    got = sorted(tuple(r) for r in out.collect())
-    assert got == [("a", 1, "new2"), ("b", 2, "keep"), ("c", 3, "ins")]
-    twice = merge.merge_by_key(spark, batch, os.path.join(root, "o1"), os.path.join(root, "o2"),
-                               ["title", "year"], ["ts", "rid"], "title string, year int, v string")
-    assert sorted(tuple(r) for r in twice.collect()) == got
+    args = (root, "movies", ["title", "year"], ["ts", "rid"])
+    want = [("a", 1, "new2"), ("b", 2, "keep"), ("c", 3, "ins")]
+    current = merge.merge_by_key(spark, batch, stored, *args)
+    assert sorted(tuple(r) for r in current.collect()) == want
+
+    def fail(step):
+        if step == "before-commit":
+            raise OSError(step)
+
+    other = batch.withColumn("v", F.lit("lost"))
+    with pytest.raises(OSError):
+        merge.merge_by_key(spark, other, current, *args, on_step=fail)
+    assert sorted(tuple(r) for r in read_latest(spark, root, "movies", stored.schema).collect()) == want
+    again = merge.merge_by_key(spark, batch, current, *args)
+    assert sorted(tuple(r) for r in again.collect()) == want
 
 
 def test_reject_log_envelope_and_defaults(spark):
@@ -237,14 +243,17 @@ def test_csv_scan_counts_records_not_lines(spark):
     assert heads == {"a.csv": ["row_id", "Title"], "b.CSV": ["row_id", "Title", "Extra"]}
 
 
-def test_batch_scoped_ids_unique_across_batches_with_many_partitions(spark):
-    from rowgate.operators.rejects import batch_scoped_ids
+def test_streamed_ids_are_dense_over_tasks_batches_and_repeats(spark):
+    from rowgate.streaming.numbering import number_rows
 
-    rows = spark.range(0, 3000, numPartitions=300)
-    ids = []
-    for batch_id in (0, 1, 2):
-        ids += [r[0] for r in rows.select(batch_scoped_ids(batch_id)).collect()]
-    assert len(ids) == 9000 and len(set(ids)) == 9000 and min(ids) >= 0
+    root = _scratch()
+    rows = spark.range(0, 300, numPartitions=30).select(F.monotonically_increasing_id().alias("id"), F.col("id").alias("v"))
+    for batch_id in (0, 1, 1, 2):  # batch 1 is repeated, as after a restart
+        rows.write.mode("overwrite").parquet(f"{root}/_written/batch={batch_id}")
+        number_rows(spark, f"{root}/_written/batch={batch_id}", rows.schema, root, batch_id, f"{root}/batch={batch_id}")
+    got = spark.read.parquet(root)
+    assert sorted(r.id for r in got.collect()) == list(range(900))
+    assert got.filter("v = 7").count() == 3
 
 
 def test_publish_split_is_all_or_nothing_in_one_pass(spark):

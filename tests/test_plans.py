@@ -1,5 +1,5 @@
 """Physical-plan checks: validation stays JVM-side and shuffle-free, the verdict filter is
-not inlined into the scan, and a narrow scan of a large table is spread over the cores."""
+not inlined into the scan, and scans add no shuffle of their own."""
 
 import os
 import random
@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rowgate.plans import validation
@@ -18,8 +19,9 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_validation_has_no_python_and_no_exchange(spark, sf001):
-    plan = _plan(validation.validate_strict(spark, sf001))
+@pytest.mark.parametrize("part", ["sf0.001", "sf0.1"])
+def test_validation_has_no_python_and_no_exchange(spark, data_root, part):
+    plan = _plan(validation.validate_strict(spark, os.path.join(data_root, part)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
 
@@ -33,7 +35,7 @@ def test_verdict_filter_stays_above_the_pinned_parse(spark, sf001):
     assert scan and all("DataFilters: []" in line for line in scan)
 
 
-def test_narrow_scan_of_a_large_table_is_spread(spark):
+def test_a_scan_is_spread_only_when_asked(spark):
     folder = tempfile.mkdtemp(prefix="rowgate-spread-")
     rnd = random.Random(1)
     n = 60_000
@@ -41,6 +43,7 @@ def test_narrow_scan_of_a_large_table_is_spread(spark):
     texts = ["".join(rnd.choices(string.ascii_letters, k=100)) for _ in range(n)]
     table = pa.table({"row_id": pa.array(range(n), pa.int64()), "text": pa.array(texts)})
     pq.write_table(table, os.path.join(folder, "wide.parquet"), row_group_size=n, compression="none")
-    df = read_table(spark, folder, "wide")
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "Exchange" not in _plan(read_table(spark, folder, "wide"))
+    df = read_table(spark, folder, "wide", partitions=6)
+    assert df.rdd.getNumPartitions() == 6
     assert df.count() == n and df.agg(F.countDistinct("row_id")).first()[0] == n
