@@ -1,4 +1,4 @@
-"""Passages that several documents share, by content-defined chunks."""
+"""Passages that stand in a corpus more than once, by content-defined chunks."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.range_hash import range_hashes
@@ -32,14 +32,40 @@ def chunk_ends(data: np.ndarray, one_in: int = 16, apart: int = 12) -> np.ndarra
     return np.append(places[places < len(data)], len(data)) if len(data) else places[:0]
 
 
+def _runs(marked: np.ndarray, bounds: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """(low, high) of each run of marked chunks that has at least ``least`` characters, high exclusive."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8)))
+    return [(low, high) for low, high in edges.reshape(-1, 2).tolist() if bounds[high] - bounds[low] >= least]
+
+
+def passages(first_rows: np.ndarray, row_id: int, bounds: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """(start, end, first row) of the repeated passages of one text.
+
+    ``first_rows`` has, for each chunk, the first row that holds it, or -1 if it stands nowhere else.
+    Chunks that stood in an earlier row make passages of their own when they adjoin for ``least``
+    characters; a shorter repeat stays part of the passage around it, which is first seen here.
+    """
+    found = []
+    earlier = np.zeros(len(first_rows), bool)
+    for low, high in _runs((first_rows >= 0) & (first_rows != row_id), bounds, least):
+        earlier[low:high] = True
+        rows, where = np.unique(first_rows[low:high], return_inverse=True)
+        chars = np.bincount(where, np.diff(bounds[low:high + 1]))
+        found.append((int(bounds[low]), int(bounds[high]), int(rows[chars.argmax()])))
+    found += [(int(bounds[low]), int(bounds[high]), row_id)
+              for low, high in _runs((first_rows >= 0) & ~earlier, bounds, least)]
+    return sorted(found)
+
+
 def repeated_passages(docs: DataFrame, least_chars: int = 100, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Stretches of at least ``least_chars`` characters that also stand in another document.
 
     Texts are cut where their content says, chunks are grouped by digest over the whole corpus, and
-    adjoining repeated chunks make one passage.  Returns ``doc_id``, ``start`` and ``end`` (code
-    points), ``first_doc_id``, the first document in reading order that holds part of the passage,
-    and ``kept``, true where this is that document; removing all others leaves each passage once.
+    adjoining repeated chunks make passages.  Returns ``doc_id``, ``start`` and ``end`` (code
+    points), ``kept``, false where all chunks of the passage stood in earlier documents, and
+    ``first_doc_id``, the document itself or the one in which most of the passage stood first.  The
+    first occurrence of a chunk is always kept, so removing all others leaves each passage once.
 
     Up to a chunk at each end of a passage may be missed.  Repeats inside one document do not count.
     Null and short texts have no passages; repeated rows and rows with a null or the same id are
@@ -58,6 +84,19 @@ def repeated_passages(docs: DataFrame, least_chars: int = 100, id_column: str =
                 [batch.column("doc_id"), batch.column("row_id"), pa.array(digests, pa.list_(pa.int64())),
                  pa.array(all_ends, pa.list_(pa.int32()))], ["doc_id", "row_id", "digests", "ends"])
 
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for row_id, ends, places, firsts in zip(*(batch.column(n) for n in ("row_id", "ends", "places", "firsts"))):
+                bounds = np.append(0, ends.values.to_numpy())
+                first_rows = np.full(len(bounds) - 1, -1)
+                first_rows[places.values.to_numpy()] = firsts.values.to_numpy()
+                spans.append([dict(zip(("start", "end", "first_row"), s))
+                              for s in passages(first_rows, row_id.as_py(), bounds, least_chars)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), pa.array(spans, arrow_spans)],
+                                             ["doc_id", "row_id", "spans"])
+
+    arrow_spans = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "end", "first_row")]))
     narrow = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row_id"),
                          F.col(text_column).cast("string").alias("text"))
     chunked = staged(narrow.mapInArrow(chunk, "doc_id long, row_id long, digests array<long>, ends array<int>"), "chunks")
@@ -65,14 +104,12 @@ def repeated_passages(docs: DataFrame, least_chars: int = 100, id_column: str =
     shared = (digests.groupBy("digest").agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
               .filter("first_row < last_row").select("digest", "first_row"))
     places = chunked.select("row_id", F.posexplode("digests").alias("place", "digest"))
-    found = places.join(shared, "digest")
-    # Adjoining places less their rank are equal, so they name the run that a chunk belongs to.
-    rank = F.row_number().over(Window.partitionBy("row_id").orderBy("place"))
-    runs = staged(found.withColumn("run", F.col("place") - rank).groupBy("row_id", "run").agg(
-        F.min("place").alias("low"), F.max("place").alias("high"), F.min("first_row").alias("first_row")), "passages")
-    spans = (runs.join(chunked.select("row_id", "doc_id", "ends"), "row_id").select(
-        "doc_id", "row_id", "first_row", F.when(F.col("low") == 0, 0).otherwise(F.expr("get(ends, low - 1)")).cast("long").alias("start"),
-        F.expr("get(ends, high)").cast("long").alias("end")).filter(F.col("end") - F.col("start") >= least_chars))
+    # Both lists are collected from the same rows in the same order.
+    found = places.join(shared, "digest").groupBy("row_id").agg(
+        F.collect_list("place").alias("places"), F.collect_list("first_row").alias("firsts"))
+    joined = chunked.select("row_id", "doc_id", "ends").join(found, "row_id").mapInArrow(
+        join_up, "doc_id long, row_id long, spans array<struct<start:long,end:long,first_row:long>>")
+    spans = staged(joined.select("doc_id", "row_id", F.explode("spans").alias("s")).select("doc_id", "row_id", "s.*"), "passages")
     firsts = chunked.select(F.col("row_id").alias("first_row"), F.col("doc_id").alias("first_doc_id"))
     return spans.join(firsts, "first_row").select(
         "doc_id", "start", "end", "first_doc_id", (F.col("row_id") == F.col("first_row")).alias("kept"))

@@ -95,6 +95,26 @@ def test_shared_passages_are_found_in_every_document(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def _without_passages(docs, rows):
+    """The texts by id after all passages that are not kept are cut out."""
+    left = dict(rows)
+    for r in sorted(repeated_passages(docs).filter("NOT kept").collect(), key=lambda r: -r.start):
+        left[r.doc_id] = left[r.doc_id][:r.start] + left[r.doc_id][r.end:]
+    return left
+
+
+def test_a_passage_stays_once_when_a_phrase_of_it_stood_earlier(spark):
+    # Made-up documents: a phrase, two documents with a passage that holds the phrase, a copy of one.
+    phrase = SHARED[300:380]
+    rows = [(1, _passage(5, 2) + phrase + _passage(6, 2)), (2, _passage(7, 3) + SHARED + _passage(8, 3)),
+            (3, _passage(9, 3) + SHARED + _passage(10, 3)), (4, _passage(7, 3) + SHARED + _passage(8, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = _without_passages(docs, rows)
+    assert left[1] == rows[0][1] and left[2] == rows[1][1] and left[4] == ""
+    assert SHARED[150:-150] not in left[3] and _passage(10, 3)[150:] in left[3]
+    assert {r.first_doc_id for r in repeated_passages(docs).collect()} == {2}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     rows = [(k, "w " * (k % 17 + 1), "big" if k % 3 else f"s{k % 5}", 1, "", 1) for k in range(3000)]
     docs = spark.createDataFrame(rows, SCHEMA)
