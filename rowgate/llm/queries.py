@@ -84,5 +84,5 @@ def deduplicated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The passages that each document shares with others, and where each is kept."""
+    """The repeated passages of each document, and where each is kept."""
     return repeated_passages(read_documents(spark, folder))

@@ -115,6 +115,14 @@ def test_a_passage_stays_once_when_a_phrase_of_it_stood_earlier(spark):
     assert {r.first_doc_id for r in repeated_passages(docs).collect()} == {2}
 
 
+def test_a_passage_repeated_inside_one_document_stays_once(spark):
+    # Made-up documents: one repeats a passage between other lines, the other has it once more.
+    rows = [(1, "\n".join(SHARED + "\n" + _passage(20 + k, 2) for k in range(5))), (2, _passage(30, 2) + "\n" + SHARED)]
+    left = _without_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), rows)
+    inner = SHARED.split("\n")[5]
+    assert left[1].startswith(SHARED) and left[1].count(inner) == 1 and inner not in left[2]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     rows = [(k, "w " * (k % 17 + 1), "big" if k % 3 else f"s{k % 5}", 1, "", 1) for k in range(3000)]
     docs = spark.createDataFrame(rows, SCHEMA)
