@@ -8,81 +8,93 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from rowgate.llm.staging import pinned, staged, unwrapped, wrapped
+from rowgate.llm.staging import staged, unwrapped, wrapped
 
-_MASK = 2 ** 64 - 1
 
+def line_chunks(text: str) -> list[tuple[bytes, int, int]]:
+    """(digest, start, end) of each two neighbouring lines with a word, in bytes of UTF-8.
 
-def line_chunks(text: str, window: int = 2, one_in: int = 3, least: int = 2) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of the chunks of at least ``least`` lines, in code points.
-
-    A rolling hash over the hashes of the last ``window`` lines ends a chunk after one line in
-    ``one_in``.  The borders depend on nearby lines only, so the same passage is cut alike wherever
-    it stands.  Chunks tile the text; shorter ones are not returned.
+    A line goes with the blank lines after it, the first one also with those before it, so the
+    lines tile the text: a chunk starts where its first line does and ends where the line after it
+    starts.  The 128-bit digest covers the two lines and what is between them.
+    """
+    data = text.encode("utf-8", "replace")
+    lines, at = [], 0
+    for line in data.split(b"\n"):
+        if line.strip():
+            lines.append((at, at + len(line)))
+        at += len(line) + 1
+    borders = [0, *[start for start, _ in lines[1:]], len(data)]
+    return [(xxhash.xxh3_128_digest(data[lines[k][0]:lines[k + 1][1]]), borders[k], borders[k + 2])
+            for k in range(len(lines) - 1)]
+
+
+def without_chunks(text: str, earlier: set[bytes]) -> tuple[str, int, int]:
+    """The text without the chunks that are in ``earlier`` or stood before in the text itself.
+
+    Also returns how many passages and characters went.  A chunk that overlaps its own first
+    occurrence, as among three equal lines, is no repeat of it.
     """
-    chunks, hashes, start, end = [], [], 0, 0
-    lines = text.split("\n")
-    for k, line in enumerate(lines):
-        end += len(line) + (k < len(lines) - 1)
-        hashes.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")))
-        rolling = 0
-        for h in hashes[-window:]:
-            rolling = (rolling * 0x9E3779B97F4A7C15 + h) & _MASK
-        if k == len(lines) - 1 or len(hashes) >= least and (rolling >> 32) % one_in == 0:
-            if len(hashes) >= least and text[start:end].strip():
-                content = text[start:end].removesuffix("\n").encode("utf-8", "replace")
-                chunks.append((xxhash.xxh3_64_intdigest(content) - 2 ** 63, start, start + len(text[start:end].removesuffix("\n"))))
-            hashes, start = [], end
-    return chunks
+    first, gone = {}, []
+    for digest, start, end in line_chunks(text):
+        if digest in earlier or first.setdefault(digest, end) <= start:
+            if gone and start <= gone[-1][1]:
+                gone[-1][1] = end
+            else:
+                gone.append([start, end])
+    if not gone:
+        return text, 0, 0
+    data, kept, at = text.encode("utf-8", "replace"), [], 0
+    for start, end in gone:
+        kept.append(data[at:start])
+        at = end
+    left = b"".join([*kept, data[at:]]).decode()
+    return left, len(gone), len(text) - len(left)
 
 
 def without_repeated_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents as struct ``row`` with ``text`` after removal, ``removed_chunks`` and ``removed_chars``.
 
-    Of each chunk of lines that occurs more than once in the corpus, the occurrence in the first row
-    read stays and later ones go, after a comparison of their characters with the first.  Only
-    hashes and places are grouped over the corpus, combined before they are shuffled; the texts
-    compared are those of repeated chunks.
+    Every two neighbouring lines are looked up in the whole corpus, so a passage of two lines or more
+    that occurs again goes from its first line to its last, wherever it stands.  The first occurrence
+    in reading order stays, and the first occurrence of a line is never removed.  ``removed_chunks``
+    counts the stretches that went.  Only digests are grouped over the corpus, combined before they
+    are shuffled.
 
     A null text stays null; texts of one line stay as they are; repeated rows lose what an earlier
     one has; ids and other columns play no part; an empty table stays empty.
     """
-    chunk = StructType([StructField("hash", LongType()), StructField("start", LongType()), StructField("end", LongType())])
-    schema = StructType([StructField("row", StructType([f for f in docs.schema])), StructField("row_id", LongType()),
-                         StructField("chunks", ArrayType(chunk))])
-    arrow_chunks = pa.list_(pa.struct([(n, pa.int64()) for n in chunk.names]))
+    row = StructField("row", StructType([f for f in docs.schema]))
+    cut_schema = StructType([row, StructField("row_id", LongType()), StructField("digests", ArrayType(BinaryType()))])
+    left_schema = StructType([row, StructField("text", StringType()), StructField("removed_chunks", LongType()),
+                              StructField("removed_chars", LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = [[dict(zip(chunk.names, c)) for c in line_chunks(text.as_py() or "")]
-                      for text in batch.column("row").field(text_column)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("row_id"), pa.array(chunks, arrow_chunks)],
-                                             schema.names)
-
-    text = F.col("row").getField(text_column)
-    chunked = staged(wrapped(docs).mapInArrow(cut, schema), "line-chunks")
-    places = chunked.select("row_id", F.explode("chunks").alias("c")).select("row_id", "c.*")
-    repeated = (places.groupBy("hash").agg(F.min("row_id").alias("first_row"), F.count("*").alias("n"))
-                .filter("n > 1").select("hash", "first_row"))
-    found = staged(places.join(repeated, "hash"), "repeated-chunks", narrow=True)
-    first = (found.filter("row_id = first_row").groupBy("hash", "row_id")
-             .agg(F.min(F.struct("start", "end")).alias("at")))
-    contents = staged(chunked.select("row_id", text.alias("text")).join(first, "row_id").select(
-        "hash", F.col("row_id").alias("first_row"), F.col("at.start").alias("first_start"),
-        F.expr("substring(text, int(at.start) + 1, int(at.end - at.start))").alias("content")), "chunk-texts")
-    later = (found.drop("first_row").join(contents, "hash").filter("row_id != first_row OR start != first_start")
-             .groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "content"))).alias("later")))
-    compared = (chunked.select("row", "row_id", text.alias("text")).join(later, "row_id", "left")
-                .withColumn("gone", F.expr("filter(later, c -> substring(text, int(c.start) + 1, int(c.end - c.start)) = c.content)")))
-    return pinned(compared.select(
-        "row", F.when(F.coalesce(F.size("gone"), F.lit(0)) < 1, F.col("text")).otherwise(F.expr(
-            "aggregate(gone, struct(0L AS at, '' AS kept), (s, c) -> struct(c.end AS at,"
-            " concat(s.kept, substring(text, int(s.at) + 1, int(c.start - s.at))) AS kept),"
-            " s -> concat(s.kept, substring(text, int(s.at) + 1)))")).alias("text"),
-        F.greatest(F.coalesce(F.size("gone"), F.lit(0)), F.lit(0)).cast("long").alias("removed_chunks"),
-        F.expr("coalesce(aggregate(gone, 0L, (n, c) -> n + c.end - c.start), 0L)").alias("removed_chars")), "lines")
+            digests = [list({digest for digest, _, _ in line_chunks(text.as_py() or "")})
+                       for text in batch.column("row").field(text_column)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("row_id"),
+                                              pa.array(digests, pa.list_(pa.binary()))], cut_schema.names)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = [(None, 0, 0) if text is None else without_chunks(text, set(earlier or ()))
+                    for text, earlier in zip(batch.column("row").field(text_column).to_pylist(),
+                                             batch.column("earlier").to_pylist())]
+            texts, chunks, chars = zip(*left) if left else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(chunks, pa.int64()),
+                                              pa.array(chars, pa.int64())], left_schema.names)
+
+    chunked = staged(wrapped(docs).mapInArrow(cut, cut_schema), "line-chunks")
+    digests = chunked.select("row_id", F.explode("digests").alias("digest"))
+    repeated = (digests.groupBy("digest").agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+                .filter("first_row < last_row").select("digest", "first_row"))
+    found = staged(digests.join(repeated, "digest").filter("row_id != first_row").select("row_id", "digest"),
+                   "repeated-chunks", narrow=True)
+    earlier = found.groupBy("row_id").agg(F.collect_list("digest").alias("earlier"))
+    return chunked.select("row", "row_id").join(earlier, "row_id", "left").select("row", "earlier").mapInArrow(remove, left_schema)
 
 
 def deduplicated_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:

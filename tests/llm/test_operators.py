@@ -86,6 +86,18 @@ def test_repeated_line_chunks_go_once(docs, empty):
     assert deduplicated_lines(empty).count() == 0
 
 
+def test_whole_passages_from_two_lines_up_go(spark):
+    # Made-up documents: for each length, two that share a passage between lines of their own.
+    shared = {n: _passage(40 + n, n) for n in range(2, 8)}
+    own = {(n, k): (_passage(100 + 10 * n + k, 3), _passage(200 + 10 * n + k, 3)) for n in shared for k in (0, 1)}
+    rows = [(10 * n + k, f"{own[n, k][0]}\n{shared[n]}\n{own[n, k][1]}") for k in (0, 1) for n in shared]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = {r.doc_id: r.text for r in without_repeated_lines(docs).select("row.doc_id", "text").collect()}
+    for n in shared:
+        assert left[10 * n] == dict(rows)[10 * n]
+        assert left[10 * n + 1] == "\n".join(own[n, 1])
+
+
 def test_shared_passages_are_found_in_every_document(docs, empty):
     found = repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 9}
