@@ -20,7 +20,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _HEX_DATA = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where base64 of a tagged sequence or of the OpenSSH layout may start, also after a written-out line end.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-I][A-Za-z0-9+/]{10}|b3BlbnNzaC1rZXktdjEA)")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_LINE_END = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 
@@ -61,6 +64,53 @@ def is_private_key(data: bytes) -> bool:
     return tags[:9] == [0x02] * 9 or tags[:2] == [0x02, 0x04] and inner[0][1] == b"\x01"
 
 
+def _base64_bytes(text: str, at: int, n_bytes: int) -> tuple[bytes, int] | None:
+    """The first ``n_bytes`` of the base64 at a place, over line ends, and where they end in the text."""
+    parts, left = [], -(-n_bytes * 4 // 3)
+    while line := _BASE64_LINE.match(text, at, at + left):
+        parts.append(line[0])
+        left, at = left - len(line[0]), line.end()
+        if not left:
+            joined = "".join(parts)
+            return base64.b64decode(joined + "A" * (-len(joined) % 4))[:n_bytes], at
+        gap = _LINE_END.match(text, at)
+        at = gap.end() if gap else at
+    return None
+
+
+def _key_length(text: str, at: int) -> int | None:
+    """How many bytes the private key has whose base64 starts at a place, as its own lengths say."""
+    if text.startswith("b3Bl", at):
+        length = 15
+        for part in range(6):  # cipher, key derivation, its options, how many keys (always 1), public key, private part
+            if not (read := _base64_bytes(text, at, length + 4)):
+                return None
+            number = int.from_bytes(read[0][length:], "big")
+            if part == 3 and number != 1:
+                return None
+            length += 4 + (number if part != 3 else 0)
+        return length
+    head = base64.b64decode(text[at:at + 12])
+    n = max(0, head[1] - 128)
+    if n > 4 or head[2 + n:4 + n] != b"\x02\x01":  # a private key starts with its version
+        return None
+    return 2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1])
+
+
+def base64_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the private keys written in base64, whatever text follows them."""
+    found = []
+    for start in _KEY_START.finditer(text):
+        length = _key_length(text, start.start())
+        read = length and _base64_bytes(text, start.start(), length)
+        if read and not _BASE64_LINE.match(text, read[1]) and is_private_key(read[0]):
+            end = read[1]
+            while end - read[1] < -length % 3 and text.startswith("=", end):
+                end += 1
+            found.append((start.start(), end))
+    return found
+
+
 def _decoded(text: str) -> bytes:
     text = re.sub(r"[\r\n=]", "", text)
     try:
@@ -88,7 +138,7 @@ def secret_spans(text: str) -> list[tuple[int, str, int]]:
     found += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
     found += [(m.start(), "private_key", m.end()) for m in _HEX_DATA.finditer(text)
               if is_private_key(bytes.fromhex(m[0]))]
-    found += [(m.start(), "private_key", m.end()) for m in _BASE64.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [(start, "private_key", end) for start, end in base64_keys(text)]
     if "eyJ" in text:
         found += [(m.start(), "signed_token", m.end()) for m in _TOKEN.finditer(text) if is_token_header(m[1])]
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[1]), s[2]))

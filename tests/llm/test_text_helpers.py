@@ -83,3 +83,29 @@ def test_secrets_are_confirmed_by_structure():
     assert secret_spans(f"{broken} {plain}.e30.xyz") == []
     assert [k for _, k, _ in secret_spans(f"{header}.e30.xyz")] == ["signed_token"]
     assert [k for _, k, _ in secret_spans("Password = 'abcdefgh' token: short AKIA0123456789AB " + "0a" * 16)] == ["assign", "access", "hex"]
+
+
+def test_private_keys_end_where_their_lengths_say():
+    # Made-up keys of the right structure with meaningless bytes: P-256 and Ed25519, RSA-like, OpenSSH.
+    def element(tag, content):
+        length = len(content)
+        return bytes([tag]) + (bytes([length]) if length < 128 else b"\x81" + bytes([length]) if length < 256
+                               else b"\x82" + length.to_bytes(2, "big")) + content
+
+    def string(content):
+        return len(content).to_bytes(4, "big") + content
+
+    version = element(2, b"\0")
+    p256 = element(0x30, version + element(0x30, element(6, b"\x2a" * 7) + element(6, b"\x2a" * 8)) + element(4, b"\x07" * 109))
+    ed25519 = element(0x30, version + element(0x30, element(6, b"\x2b\x65\x70")) + element(4, element(4, b"\x07" * 32)))
+    rsa = element(0x30, version + element(2, b"\x07" * 61) * 8)
+    openssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(b"\x07" * 51) + string(b"\x07" * 136)
+    assert len(p256) == 138 and len(ed25519) == 48
+    for key in (p256, ed25519, rsa, openssh):
+        written = base64.b64encode(key).decode()
+        wrapped = [written[k:k + 64] for k in range(0, len(written), 64)]
+        for body in (written, *(end.join(wrapped) for end in ("\n", "\r\n", "\\n", "\n    "))):
+            for before, after in (("key: ", "\nother: x"), ("KEY=", "\nNEXT=1"), ("", "\nPlain text"), ("-\\n", "\\n-----END"),
+                                  ("A" * 64 + "\n", "\n" + "A" * 64), ("'", "'")):
+                spans = [s for s in secret_spans(before + body + after) if s[1] == "private_key"]
+                assert spans == [(len(before), "private_key", len(before + body))]
