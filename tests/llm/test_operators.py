@@ -98,6 +98,13 @@ def test_whole_passages_from_two_lines_up_go(spark):
         assert left[10 * n + 1] == "\n".join(own[n, 1])
 
 
+def test_an_exact_copy_leaves_nothing(spark):
+    # Made-up documents of 2 to 31 lines, each with a copy.
+    rows = [(100 * copy + n, _passage(300 + n, n)) for copy in (0, 1) for n in range(2, 32)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.text) for r in deduplicated_lines(docs).collect()} == {r for r in rows if r[0] < 100}
+
+
 def test_shared_passages_are_found_in_every_document(docs, empty):
     found = repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 9}
