@@ -64,17 +64,14 @@ def ledger(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] =
         "row", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
             F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("words"),
         lines.alias("lines"), F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
-    # Each window of three words as one number: its hash above, its place below.  Sorted, equal
-    # windows are neighbours, however long the text is.
-    split = split.withColumn("place_bits", F.length(F.bin(F.size("words"))))
+    # Each window of three words as its hash and its place.  Sorted, equal windows are neighbours,
+    # however long the text is.
     split = split.withColumn("windows", F.expr(
-        "sort_array(transform(words, (w, i) -> shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)),"
-        " place_bits) | i))"))
+        "sort_array(transform(words, (w, i) -> struct(xxhash64(w, get(words, i + 1), get(words, i + 2)) AS hash,"
+        " bigint(i) AS place)))"))
     split = split.withColumn("repeated", F.expr(
         "sort_array(transform(filter(windows, (w, i) ->"
-        " shiftright(w, place_bits) = shiftright(get(windows, i + 1), place_bits)"
-        " OR shiftright(w, place_bits) = shiftright(get(windows, i - 1), place_bits)),"
-        " w -> w & (shiftleft(1L, place_bits) - 1)))"))
+        " w.hash = get(windows, i + 1).hash OR w.hash = get(windows, i - 1).hash), w -> w.place))"))
     measured = split.select(
         "row", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",

@@ -62,6 +62,12 @@ def test_quality_measures_match_plain_counts(docs, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_windows_of_long_texts_are_told_apart_by_whole_hashes(spark):
+    # Made-up words; the hashes of the two windows "w... a b" differ in their upper 17 bits only.
+    text = " ".join(["w956883 a b w13467017 a b", *(f"v{k}" for k in range(70_000))])
+    assert quality.ledger(spark.createDataFrame([(text,)], "text string")).first().n_repeat_words == 0
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for _, t in ROWS]
     sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for w in words]
