@@ -16,6 +16,9 @@ from rowgate.functions.json import record_json
 
 ENVELOPE_COLUMNS = ("source_file", "raw_record", "error_reason")
 
+# The names in the header of the log that a row came from, where a scan gives them.
+LOG_COLUMNS = "log_columns"
+
 # Defaults for envelope fields absent from the input.
 ENVELOPE_DEFAULTS = {"source_file": None, "raw_record": "{}", "error_reason": "Unknown error"}
 
@@ -52,22 +55,33 @@ def reject_log_envelope(
 
     Null cells become "" everywhere.  A log without a source_file column takes
     the log's own path (``log_path``); one without error_reason gets "".
+    Where ``log_columns`` tells which columns a row's log had, that holds for each row, and columns that the
+    log lacks leave no key in the payload.
     """
     path_name = log_path if isinstance(log_path, str) else None
     if payload_columns is None:
-        payload_columns = [c for c in log_rows.columns if c != path_name]
+        payload_columns = [c for c in log_rows.columns if c not in (path_name, LOG_COLUMNS)]
     present = set(log_rows.columns)
+    by_row = LOG_COLUMNS in present
     if "source_file" in present:
         source = F.coalesce(F.col("source_file"), F.lit(""))
+        if by_row and log_path is not None:
+            source = F.when(F.array_contains(LOG_COLUMNS, "source_file"), source).otherwise(
+                F.col(log_path) if isinstance(log_path, str) else log_path)
     elif log_path is not None:
         source = F.col(log_path) if isinstance(log_path, str) else log_path
     else:
         source = F.lit("")
     reason = F.coalesce(F.col("error_reason"), F.lit("")) if "error_reason" in present else F.lit("")
     cells = {n: F.col(f"`{n}`") for n in payload_columns if n in present}
+    if by_row:
+        payload = F.to_json(F.struct(*[F.when(F.array_contains(LOG_COLUMNS, n), F.coalesce(c, F.lit(""))).alias(n)
+                                       for n, c in cells.items()]))
+    else:
+        payload = record_json(cells, "empty")
     return log_rows.select(
         source.alias("source_file"),
-        record_json(cells, "empty").alias("raw_record"),
+        payload.alias("raw_record"),
         reason.alias("error_reason"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowgate.operators.projection import rule_schema, typed_columns
 from rowgate.operators.validation import annotate
 from rowgate.plans.ingest import ingest_strict
-from rowgate.plans.merge import merge_history
+from rowgate.plans.merge import key_part, merge_by_key, merge_history
 from rowgate.rules import RuleSet, rules_from_table
 from rowgate.session import new_work_dir
 from rowgate.sinks.publish import publish_run, read_latest
@@ -46,20 +46,24 @@ def ingest_from_spec(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts_with_values(records, customer_rules(spark, folder), "record_id")
 
 
-def latest_customer_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The current record per customer: the latest valid one received, ties to the largest id.
+CUSTOMER_SCHEMA = "customer_id BIGINT, record_id BIGINT, received_at TIMESTAMP, customer_name STRING, email STRING"
+
 
-    A max over a (received_at, record_id, ...) struct picks the winner with
-    partial aggregation, so a customer with many records is combined inside
-    each task rather than gathered in one.
+def upsert_customers(spark: SparkSession, records: DataFrame, rule_set: RuleSet, root: str, **options) -> DataFrame:
+    """Merge raw customer records into the table ``customers`` of the load group ``root``; returns the table.
+
+    Each customer keeps the latest valid record received, ties to the largest record id, whether it came
+    with this batch or an earlier one.  Only the parts of the table that hold a customer of the batch are rewritten.
     """
-    records = read_table(spark, folder, "customer_records")
-    rs = customer_rules(spark, folder)
-    typed = verdicts_with_values(records, rs, "record_id", keep=("received_at",))
-    latest = (typed.filter(F.col("is_valid"))
-              .groupBy("customer_id")
-              .agg(F.max(F.struct("received_at", "record_id", "customer_name", "email")).alias("w")))
-    return latest.select("customer_id", "w.record_id", "w.received_at", "w.customer_name", "w.email")
+    typed = verdicts_with_values(records, rule_set, "record_id", keep=("received_at",)).filter("is_valid")
+    return merge_by_key(spark, typed, CUSTOMER_SCHEMA, root, "customers", ["customer_id"],
+                        ["received_at", "record_id"], key_part(["customer_id"]), **options)
+
+
+def latest_customer_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The current record of each customer, merged into a customer table and read back from it."""
+    return upsert_customers(spark, read_table(spark, folder, "customer_records"), customer_rules(spark, folder),
+                            new_work_dir(spark, "customers"))
 
 
 def merge_customer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.sources.csv import CSV_OPTIONS, file_headers, read_movie_csv
+from rowgate.sources.csv import file_headers, read_movie_csv
+from rowgate.sources.feeds import HEADER, RECORD, landed_records, whole_files
 
 
 def count_records(spark: SparkSession, root: str) -> DataFrame:
@@ -31,42 +32,12 @@ def header_check(spark: SparkSession, root: str, expected: Sequence[str]) -> Dat
     )
 
 
-def cell_count(raw: Column) -> Column:
-    """Cells of one CSV record: commas outside double-quoted sections, plus one."""
-    unquoted = F.regexp_replace(F.regexp_replace(raw, "[\r\n]+$", ""), '"(?:[^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+def quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the CSV files under ``root`` that have too few or too many cells or broken quoting.
 
-
-def quarantine_malformed(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """Records of the CSV files under ``root`` that do not fit the expected header.
-
-    The files are parsed in PERMISSIVE mode with a corrupt-record column, which
-    Spark fills with the raw text of a record whose cell count differs from the
-    schema; a quote left open swallows the rest of its file into one record.
-    Each such record is returned with its file, the first cell as parsed (the
-    record's id when the first column is one), the problem found in its raw
-    text (``broken_quoting`` for an odd number of quote characters, else
-    ``too_few_cells`` or ``too_many_cells``), its cell count and the raw text.
-    The scan is a single narrow pass: no shuffle, no Python.
+    Each is returned with its file, the line it starts on, the problem, its cell count (null where the quoting
+    is broken) and its raw text.  Reading resumes after a broken record (see ``sources.feeds``).
     """
-    schema = ", ".join(f"`{c}` STRING" for c in columns) + ", `_corrupt_record` STRING"
-    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", True)
-          .option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record").option("enforceSchema", "true")
-          .schema(schema).csv(root))
-    raw = F.col("_corrupt_record")
-    quotes = F.length(raw) - F.length(F.regexp_replace(raw, '"', ""))
-    n_cells = cell_count(raw)
-    problem = (F.when(quotes % 2 == 1, F.lit("broken_quoting"))
-               .when(n_cells < len(columns), F.lit("too_few_cells"))
-               .otherwise(F.lit("too_many_cells")))
-    # Spark refuses a scan that reads only the corrupt-record column, and a
-    # later count() would prune every other output; so the filter itself also
-    # reads the first parsed cell, with a test that always holds.
-    first = F.col(f"`{columns[0]}`")
-    return (df.filter(raw.isNotNull() & (F.length(F.coalesce(first, F.lit(""))) >= 0))
-            .select(F.col("_metadata.file_path").alias("source_file"),
-                    F.col(f"`{columns[0]}`").alias("first_cell"),
-                    problem.alias("problem"),
-                    n_cells.alias("n_cells"),
-                    raw.alias("raw_text")))
+    malformed = landed_records(whole_files(spark, root), ["source_file"]).filter(~F.col("kind").isin(HEADER, RECORD))
+    n_cells = F.when(F.col("cells").isNotNull(), F.size("cells"))
+    return malformed.select("source_file", "line_no", F.col("kind").alias("problem"), n_cells.alias("n_cells"), "raw_text")

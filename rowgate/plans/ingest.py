@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,10 +24,11 @@ from pyspark.sql.types import StructType
 from rowgate.functions.json import record_json
 
 from rowgate.operators.projection import typed_columns
-from rowgate.operators.rejects import reject_envelope, reject_log_envelope
+from rowgate.operators.rejects import ENVELOPE_COLUMNS, reject_log_envelope
 from rowgate.operators.validation import annotate
 from rowgate.rules import RuleSet, cell_resolver, compile_checks
-from rowgate.sinks.publish import publish_split, read_published
+from rowgate.session import new_work_dir
+from rowgate.sinks.publish import Run, latest_commit, read_published
 from rowgate.sinks.tables import append, append_stamped, ensure_table
 from rowgate.sources.tables import AUDIT_SCHEMA, REJECT_SCHEMA
 
@@ -44,6 +44,18 @@ def _counts_frame(spark: SparkSession, loaded: int, rejected: int) -> DataFrame:
     return spark.createDataFrame([(loaded + rejected, loaded, rejected)], COUNTS_SCHEMA)
 
 
+def next_reject_id(spark: SparkSession, root: str) -> int:
+    """The next free id of the group's reject table, as the newest commit has it.
+
+    Stored rejects are scanned only when no load has numbered them yet.
+    """
+    told = latest_commit(spark, root)["next_ids"].get("rejects")
+    if told is not None:
+        return told
+    top = read_published(spark, root, "rejects", REJECT_SCHEMA).agg(F.max("id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 def ingest_strict(
     spark: SparkSession,
     records: DataFrame,
@@ -60,7 +72,7 @@ def ingest_strict(
     ``source_file`` column.  The tables live in the load group at ``root``
     (tables ``clean`` and ``rejects``).  Each record is validated once: a
     single frame carries a valid row's typed columns or a reject's stamped
-    envelope, and is written in one pass split by table (``publish_split``).
+    envelope, and is written in one pass split by table.
     Any failure before the commit leaves both tables unchanged and
     propagates.  Returns one row of run counts, observed during the write.
     """
@@ -72,9 +84,7 @@ def ingest_strict(
     clean_names = [f.name for f in StructType.fromDDL(clean_schema).fields]
     cells = {n: F.col(f"`{n}`") if n in records.columns else F.lit(None).cast("string")
              for n in payload_columns}
-    existing = read_published(spark, root, "rejects", REJECT_SCHEMA)
-    top = existing.agg(F.max("id")).first()[0]
-    base = 0 if top is None else int(top) + 1
+    base = next_reject_id(spark, root)
     rows = annotated.select(
         F.when(ok, F.lit("clean")).otherwise(F.lit("rejects")).alias("table"),
         *[F.when(ok, c).alias(name) for c, name in zip(clean_cols, clean_names)],
@@ -86,12 +96,11 @@ def ingest_strict(
     )
     obs = Observation("strict_load")
     rows = rows.observe(obs, F.count_if(F.col("table") == "clean").alias("loaded"),
-                        F.count_if(F.col("table") == "rejects").alias("rejected"))
-    publish_split(spark, root, rows, "table",
-                  {"clean": clean_names,
-                   "rejects": ["id", "source_file", "raw_record", "error_reason", "created_at"]},
-                  run_id=run_id, on_step=on_step)
-    counts = obs.get
+                        F.count_if(F.col("table") == "rejects").alias("rejected"), F.max("id").alias("last_id"))
+    with Run(spark, root, run_id, on_step) as run:
+        run.write_split(rows, "table", {"clean": clean_names, "rejects": StructType.fromDDL(REJECT_SCHEMA).names})
+        counts = obs.get
+        run.commit({"rejects": base if counts["last_id"] is None else int(counts["last_id"]) + 1})
     return _counts_frame(spark, int(counts["loaded"]), int(counts["rejected"]))
 
 
@@ -118,33 +127,38 @@ def ingest_lenient(
 ) -> DataFrame:
     """Load the configured source under ``rule_set`` into the configured tables.
 
-    ``read_source(spark, path)`` returns the raw records with ``source_file``;
-    the stamped source file is the absolute path of the configured source.
-    Valid rows are appended to ``clean_target``, rejects (null and empty cells
-    leave no key in the payload) to ``reject_target`` with ids and load time.
-    A preview of both sides is printed.  Returns one row of run counts.
+    ``read_source(spark, path)`` returns the raw records; where they carry ``source_file``, each reject keeps
+    the path of its own file, else that of the configured source.  Valid rows are appended to
+    ``clean_target``, rejects (null and empty cells leave no key in the payload) to ``reject_target`` with ids
+    and load time.  A preview of both sides is printed.  Returns one row of run counts.
+
+    The source is read and judged once: both sides are written together, and the appends take them from there.
     """
     cfg = resolve_config(config)
-    records = read_source(spark, cfg["source"]).withColumn("source_file", F.lit(cfg["source"]))
-    # The two appends and the previews all read the verdicts: keep them (memory,
-    # then local disk) so the source is parsed once.  Lost blocks are rebuilt
-    # from the source, so an executor loss costs time, not results.
-    annotated = annotate(records, rule_set, keep_parsed=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        refs = {c.rule.source_column: c.parsed_ref
-                for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
-        clean = annotated.filter(F.col("is_valid")).select(
-            *typed_columns(records, rule_set, clean_schema, refs))
-        envelopes = reject_envelope(annotated, payload_columns, null_cells="drop")
-        clean.show(preview_rows)
-        envelopes.show(preview_rows, truncate=False)
-        clean, clean_obs = _counted(clean, "lenient_clean")
-        envelopes, reject_obs = _counted(envelopes, "lenient_rejects")
-        append(clean, cfg["clean_target"])
-        append_stamped(spark, envelopes, cfg["reject_target"], "created_at", "timestamp_ntz", REJECT_SCHEMA)
-        return _counts_frame(spark, int(clean_obs.get["n"]), int(reject_obs.get["n"]))
-    finally:
-        annotated.unpersist()
+    records = read_source(spark, cfg["source"])
+    if "source_file" not in records.columns:
+        records = records.withColumn("source_file", F.lit(cfg["source"]))
+    refs = {c.rule.source_column: c.parsed_ref
+            for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
+    clean_names = StructType.fromDDL(clean_schema).names
+    cells = {n: F.col(f"`{n}`") if n in records.columns else F.lit(None).cast("string") for n in payload_columns}
+    ok = F.col("is_valid")
+    judged = annotate(records, rule_set, keep_parsed=True).select(
+        "is_valid", *[F.when(ok, c).alias(n) for c, n in zip(typed_columns(records, rule_set, clean_schema, refs), clean_names)],
+        *[F.when(~ok, c).alias(n) for n, c in (("source_file", F.col("source_file")), ("raw_record", record_json(cells, "drop")),
+                                               ("error_reason", F.col("error_reason")))])
+    path = new_work_dir(spark, "judged")
+    judged.write.partitionBy("is_valid").parquet(path)
+    sides = spark.read.schema(judged.schema).parquet(path)
+    clean = sides.filter("is_valid").select(*clean_names)
+    envelopes = sides.filter("NOT is_valid").select(*ENVELOPE_COLUMNS)
+    clean.show(preview_rows)
+    envelopes.show(preview_rows, truncate=False)
+    clean, clean_obs = _counted(clean, "lenient_clean")
+    envelopes, reject_obs = _counted(envelopes, "lenient_rejects")
+    append(clean, cfg["clean_target"])
+    append_stamped(spark, envelopes, cfg["reject_target"], "created_at", "timestamp_ntz", REJECT_SCHEMA)
+    return _counts_frame(spark, int(clean_obs.get["n"]), int(reject_obs.get["n"]))
 
 
 def reload_rejects(spark: SparkSession, log_rows: DataFrame, audit_path: str,

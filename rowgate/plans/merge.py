@@ -3,8 +3,8 @@
 * ``append_new_rows``: append only batch rows equal to no stored row (all
   columns, nulls equal), each distinct row once; a rerun appends nothing.
 * ``merge_by_key``: replace every stored row of a key present in the batch by
-  the batch's winner for that key, keep all other rows, and publish the result
-  as the table's current version in one commit.
+  the batch's winner for that key, keep all other rows, and publish the changed
+  parts of the table in one commit.
 * ``merge_history``: merge new states into a table that keeps every version of a
   record with the time it held.
 * ``reload_new_envelopes``: append reject-log envelopes whose identity
@@ -20,10 +20,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowgate.functions.json import decode_record, row_digest
 from rowgate.session import shared_root
-from rowgate.sinks.publish import publish_run, read_latest
+from rowgate.sinks.publish import Run, read_parts
 from rowgate.sinks.tables import append, append_stamped, identity_key, read_table_at
 from rowgate.sources.tables import AUDIT_SCHEMA
 
@@ -47,30 +48,63 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, schema: st
     return new
 
 
+def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
+    """``rows`` with their part's name, dealt out so that a part has few files and a large one several tasks."""
+    return rows.withColumn("part", F.coalesce(part.cast("string"), F.lit("none"))).hint("rebalance", "part")
+
+
+def key_part(keys: Sequence[str], n_parts: int = 64) -> Column:
+    """One of ``n_parts`` parts for each key, for tables without a natural division such as a year."""
+    return F.pmod(F.hash(*keys), F.lit(n_parts))
+
+
+def start_keyed_table(spark: SparkSession, rows: DataFrame, root: str, table: str, part: Column) -> None:
+    """Publish ``rows`` as the first version of a table that ``merge_by_key`` keeps up to date."""
+    with Run(spark, root) as run:
+        placed = _in_parts(rows, part)
+        run.write_parts(table, placed, "part", [r[0] for r in placed.select("part").distinct().collect()])
+        run.commit()
+
+
 def merge_by_key(
     spark: SparkSession,
     batch: DataFrame,
-    stored: DataFrame,
+    schema: str | StructType,
     root: str,
     table: str,
     keys: Sequence[str],
     order: Sequence[str],
+    part: Column,
     on_step: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Publish ``stored`` merged with ``batch`` as the current version of ``table`` in the load group ``root``.
+    """Merge ``batch`` into ``table`` of the load group ``root`` and publish it in one commit; returns the table.
+
+    ``part`` says from a row's keys which part of the table holds it, say its year or ``key_part``.  Only parts
+    that hold a key of the batch are read and written anew, and the commit names the folders of all parts.
+    Until the commit, and after a failure, readers (``read_parts``) see the version before.
 
-    Readers follow with ``read_latest``; until the commit, and after a failure, they see the version before.
-    Per key the batch winner is the row with the largest ``order`` values,
-    found with a max over a struct (partial aggregation, skew-safe).  Stored
-    rows whose key the batch holds are dropped by a left anti join.
+    The batch row with the largest ``order`` values wins its key, found with a max over a struct, so a
+    frequent key is combined inside each task.  It replaces the stored rows of its key; where the table
+    itself holds the ``order`` columns, a stored row that is newer stays.
     """
-    cols = stored.columns
-    winners = (batch.groupBy(*keys)
-               .agg(F.max(F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"v_{c}") for c in cols])).alias("w"))
-               .select(*[F.col(f"w.v_{c}").alias(c) for c in cols]))
-    kept = stored.join(winners.select(*keys), list(keys), "left_anti")
-    publish_run(spark, root, {table: kept.unionByName(winners)}, on_step=on_step)
-    return read_latest(spark, root, table, stored.schema)
+    shared_root(spark)
+    cols = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).names
+
+    def newest(rows: DataFrame) -> DataFrame:
+        best = F.max(F.struct(*[F.col(o).alias(f"o_{o}") for o in order], *[F.col(c).alias(f"v_{c}") for c in cols]))
+        return rows.groupBy(*keys).agg(best.alias("w")).select(*[F.col(f"w.v_{c}").alias(c) for c in cols])
+
+    winners = newest(batch).checkpoint()
+    touched = [r[0] for r in _in_parts(winners, part).select("part").distinct().collect()]
+    stored = read_parts(spark, root, table, schema, touched)
+    if set(order) <= set(cols):
+        merged = newest(stored.unionByName(winners))
+    else:
+        merged = stored.join(winners.select(*keys), list(keys), "left_anti").unionByName(winners)
+    with Run(spark, root, on_step=on_step) as run:
+        run.write_parts(table, _in_parts(merged, part), "part", touched)
+        run.commit()
+    return read_parts(spark, root, table, schema)
 
 
 def merge_history(versions: DataFrame, states: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -56,8 +56,11 @@ def read_movie_csv(spark: SparkSession, path: str | list[str], multi_line: bool
 
 
 def read_reject_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Reject-log CSV files with whatever columns they carry, as text, plus ``log_file``."""
-    return read_by_header(spark, path).withColumnRenamed("file_path", "log_file")
+    """Reject-log CSV files with whatever columns they carry, as text, plus ``log_file`` and ``log_columns``.
+
+    ``log_columns`` are the names in the log's own header: logs of several layouts can lie in one folder.
+    """
+    return read_by_header(spark, path, names_column="log_columns").withColumnRenamed("file_path", "log_file")
 
 
 def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -80,13 +83,13 @@ def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return first.select("file_path", names.alias("names"))
 
 
-def _as_written(path: str) -> str:
+def as_written(path: str) -> str:
     """``path`` with the characters escaped that Spark would read as a pattern."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None,
-                   multi_line: bool = True) -> DataFrame:
+                   multi_line: bool = True, names_column: str | None = None) -> DataFrame:
     """Records of every CSV file under ``path``, cells addressed by exact header name.
 
     A single CSV scan takes one header for all its files and maps the others
@@ -96,7 +99,7 @@ def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence
     case-sensitive name; a column a file lacks reads as null.  The groups are
     unioned by name.  Without ``columns``, every name that any file has is read.  Only the distinct headers and the file list of each,
     which Spark's own file listing already holds on the driver, are collected.
-    Each row carries ``file_path``.
+    Each row carries ``file_path`` and, under ``names_column``, the names of its file's header.
     """
     layouts = (file_headers(spark, path).groupBy("names")
                .agg(F.collect_list("file_path").alias("files"))
@@ -108,12 +111,14 @@ def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence
         names = list(layout["names"])
         # Cells are read by position and named here: the names are known, and Spark's own look at a
         # header fails on file names with brackets.
-        scan = read_csv(spark, [_as_written(f) for f in layout["files"]], multi_line, recursive=False,
+        scan = read_csv(spark, [as_written(f) for f in layout["files"]], multi_line, recursive=False,
                         schema=", ".join(f"`{k}` STRING" for k in range(len(names))))
         part = scan.select(*[(F.col(f"`{names.index(c)}`") if c in names else F.lit(None).cast("string")).alias(c)
-                             for c in columns], F.col("__file").alias("file_path"))
+                             for c in columns], F.col("__file").alias("file_path"),
+                           *([F.array(*map(F.lit, names)).alias(names_column)] if names_column else []))
         out = part if out is None else out.unionByName(part)
     if out is None:
-        return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in columns) + ", file_path STRING")
+        return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in columns) + ", file_path STRING"
+                                     + (f", `{names_column}` ARRAY<STRING>" if names_column else ""))
     return out
 

@@ -9,10 +9,12 @@ give exactly-once results across stops and restarts.
 * ``ingest_stream``: validate landed movie files and write clean rows,
   reject envelopes and a per-record outcome log, in one pass per batch.
 * ``reload_rejects_stream``: wrap landed reject-log rows as audit rows.
-* ``reject_counts_hourly_stream``: running counts of strict rejections per
-  landing hour and message.  No watermark is set, so a late file still counts
-  in its own hour; the state is one row per (hour, message), which stays
-  small however many records arrive.
+* ``reject_counts_hourly_stream``: counts of strict rejections per landing
+  hour and message, added up over the batches; a late file counts in its own hour.
+
+What is streamed are the files' paths: each file is then read by its own
+header, so a file with missing, added or reordered columns is handled and
+the stream goes on.
 """
 
 from __future__ import annotations
@@ -26,31 +28,34 @@ from pyspark.sql.types import StructType
 
 from rowgate.functions.json import record_json
 from rowgate.operators.projection import typed_columns
-from rowgate.operators.rejects import reject_log_envelope, stamp_audit_columns
+from rowgate.operators.rejects import LOG_COLUMNS, reject_log_envelope, stamp_audit_columns
 from rowgate.operators.validation import annotate
 from rowgate.rules import RuleSet, cell_resolver, compile_checks
 from rowgate.sinks.publish import _fs
-from rowgate.sources.csv import CSV_OPTIONS
+from rowgate.sources.csv import as_written, read_by_header
 from rowgate.streaming.numbering import number_rows
 
 
-def read_csv_stream(spark: SparkSession, landing: str, columns: Sequence[str],
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of headered CSV files landing in ``landing``; all cells as text.
-
-    The header must carry exactly ``columns`` (checked per file), so a
-    reordered file fails instead of being mislabelled.
-    """
-    schema = ", ".join(f"`{c}` STRING" for c in columns)
-    reader = (spark.readStream.options(**CSV_OPTIONS).option("multiLine", True)
-              .option("enforceSchema", "false").schema(schema))
+def _file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the paths of the files that land in ``landing``; their contents are not read here."""
+    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+              .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing).withColumn("file_path", F.col("_metadata.file_path"))
+    return reader.load(landing).select("path")
+
+
+def _landed(batch: DataFrame, columns: Sequence[str], names_column: str | None = None) -> DataFrame:
+    """The records of a micro-batch's CSV files, each read by its own header; a column that a file lacks is null.
+
+    The paths of one batch's files come to the driver, which has just listed them.
+    """
+    files = [as_written(r.path) for r in batch.collect()]
+    return read_by_header(batch.sparkSession, files, columns, names_column=names_column)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
+def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -76,11 +81,11 @@ def ingest_stream(
     then get their ids (see ``streaming.numbering``).  Read a
     table back with ``read_stream_table``.
     """
-    stream = read_csv_stream(spark, landing, columns, max_files_per_trigger)
+    stream = _file_stream(spark, landing, max_files_per_trigger)
     clean_fields = StructType.fromDDL(clean_schema).fields
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = batch.withColumn("source_file", F.col("file_path"))
+        records = _landed(batch, columns).withColumnRenamed("file_path", "source_file")
         annotated = annotate(records, rule_set, keep_parsed=True)
         refs = {c.rule.source_column: c.parsed_ref
                 for c in compile_checks(rule_set, cell_resolver(records)) if c.parsed_ref is not None}
@@ -147,10 +152,11 @@ def reload_rejects_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append one audit row per landed reject-log row, continuously."""
-    stream = read_csv_stream(spark, landing, columns, max_files_per_trigger)
+    stream = _file_stream(spark, landing, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        envelopes = reject_log_envelope(batch, log_path="file_path", payload_columns=list(columns))
+        envelopes = reject_log_envelope(_landed(batch, columns, LOG_COLUMNS), log_path="file_path",
+                                        payload_columns=list(columns))
         stamped = stamp_audit_columns(envelopes, time_column="rejected_at", time_type="timestamp")
         fs, written = _fs(spark, f"{audit_target}/_written/batch={batch_id}")
         stamped.write.mode("overwrite").parquet(written.toString())
@@ -172,35 +178,25 @@ def reject_counts_hourly_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running (hour, message) counts of rejected records, rewritten after each batch."""
-    stream = read_csv_stream(spark, landing, columns, max_files_per_trigger)
-    annotated = annotate(stream, rule_set)
-    counts = (annotated.filter(~F.col("is_valid"))
-              .select(F.col(time_column).cast("timestamp").alias("ts"),
-                      F.explode(F.array_distinct("reasons")).alias("reason"))
-              .groupBy(F.window("ts", "1 hour"), "reason")
-              .agg(F.count(F.lit(1)).alias("n_rows")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window.start").alias("window_start"), "reason", "n_rows")
-         .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
+    """Counts of rejected records by landing hour and message, one folder of counts for each batch.
+
+    ``running_counts`` adds them up.  A batch that is repeated after a restart replaces its own counts.
+    """
+    stream = _file_stream(spark, landing, max_files_per_trigger)
 
-    return _start(counts, publish, checkpoint, available_now, mode="complete")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (annotate(_landed(batch, columns), rule_set).filter(~F.col("is_valid"))
+         .select(F.date_trunc("hour", F.col(time_column).cast("timestamp")).alias("window_start"),
+                 F.explode(F.array_distinct("reasons")).alias("reason"))
+         .groupBy("window_start", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+         .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
 
+    return _start(stream, count, checkpoint, available_now)
 
-def latest_batch(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the newest ``batch=<id>`` folder under ``target``.
 
-    The folders are listed, not read, so finding the newest batch costs the
-    same however many batches a long-running stream has written.
-    """
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    ids = [int(name.split("=", 1)[1]) for name in (st.getPath().getName() for st in fs.listStatus(jpath))
-           if name.startswith("batch=")]
-    if not ids:
-        raise FileNotFoundError(f"no batch folders under {target}")
-    return spark.read.parquet(f"{target}/batch={max(ids)}")
+def running_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The counts of ``reject_counts_hourly_stream`` over all batches so far; late files count in their own hour."""
+    return read_batches(spark, target).groupBy("window_start", "reason").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame:

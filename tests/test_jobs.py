@@ -16,7 +16,7 @@ from rowgate.plans import clusters, merge, staging
 from rowgate.plans.ingest import ingest_strict
 from rowgate.rules import bundled_spec, rules_from_spec
 from rowgate.sinks import tables
-from rowgate.sinks.publish import publish_run, publish_split, read_latest, read_published
+from rowgate.sinks.publish import Run, latest_commit, publish_run, publish_split, read_parts, read_published
 from rowgate.sources import csv as csv_source
 from rowgate.sources.tables import MOVIE_HEADERS, REJECT_SCHEMA, STAGING_SCHEMA
 
@@ -98,7 +98,7 @@ def test_publish_is_all_or_nothing(spark):
         publish_run(spark, root, {"clean": clean, "rejects": rej}, run_id="r2", on_step=fail)
     assert read_published(spark, root, "clean", "rank_num int, title string").count() == 1
     assert read_published(spark, root, "rejects", "id bigint, source_file string").count() == 1
-    assert not os.path.exists(os.path.join(root, "clean", "run=r2"))
+    assert not [d for d in os.listdir(os.path.join(root, "clean")) if d.startswith("run=r2")]
     publish_run(spark, root, {"clean": clean, "rejects": rej}, run_id="r3")
     assert read_published(spark, root, "clean", "rank_num int, title string").count() == 2
 
@@ -144,26 +144,51 @@ def test_append_new_rows_is_idempotent(spark):
     assert spark.read.parquet(path).count() == 4
 
 
-def test_merge_by_key_publishes_the_latest_winner(spark):
+def test_merge_by_key_publishes_the_latest_winner_and_leaves_other_parts_in_place(spark):
     root = _scratch()
     stored = spark.createDataFrame([("a", 1, "old"), ("a", 1, "old"), ("b", 2, "keep")], "title string, year int, v string")
     batch = spark.createDataFrame([("a", 1, "new1", 5, 1), ("a", 1, "new2", 5, 2), ("c", 3, "ins", 1, 1)],
                                   "title string, year int, v string, ts int, rid int")
-    args = (root, "movies", ["title", "year"], ["ts", "rid"])
+    merge.start_keyed_table(spark, stored, root, "movies", F.col("year"))
+    before = latest_commit(spark, root)["parts"]["movies"]
+    args = (stored.schema, root, "movies", ["title", "year"], ["ts", "rid"], F.col("year"))
     want = [("a", 1, "new2"), ("b", 2, "keep"), ("c", 3, "ins")]
-    current = merge.merge_by_key(spark, batch, stored, *args)
+    current = merge.merge_by_key(spark, batch, *args)
     assert sorted(tuple(r) for r in current.collect()) == want
+    after = latest_commit(spark, root)["parts"]["movies"]
+    assert after["2"] == before["2"] and after["1"] != before["1"] and set(after) == {"1", "2", "3"}
 
     def fail(step):
         if step == "before-commit":
             raise OSError(step)
 
-    other = batch.withColumn("v", F.lit("lost"))
     with pytest.raises(OSError):
-        merge.merge_by_key(spark, other, current, *args, on_step=fail)
-    assert sorted(tuple(r) for r in read_latest(spark, root, "movies", stored.schema).collect()) == want
-    again = merge.merge_by_key(spark, batch, current, *args)
-    assert sorted(tuple(r) for r in again.collect()) == want
+        merge.merge_by_key(spark, batch.withColumn("v", F.lit("lost")), *args, on_step=fail)
+    assert sorted(tuple(r) for r in read_parts(spark, root, "movies", stored.schema).collect()) == want
+    assert latest_commit(spark, root)["parts"]["movies"] == after
+    assert sorted(tuple(r) for r in merge.merge_by_key(spark, batch, *args).collect()) == want
+
+
+def test_a_run_id_can_be_used_again_after_a_crash(spark):
+    root = _scratch()
+    one = spark.createDataFrame([(1,)], "rank_num int")
+    run = Run(spark, root, "day1")  # its process dies here: nothing is committed, and nothing cleaned up
+    run.write("clean", one)
+    assert read_published(spark, root, "clean", "rank_num int").count() == 0
+    publish_run(spark, root, {"clean": one.union(one)}, run_id="day1")
+    assert read_published(spark, root, "clean", "rank_num int").count() == 2
+
+
+def test_loads_take_the_next_id_from_the_last_commit(spark):
+    root = _scratch()
+    rs = rules_from_spec(bundled_spec("movies"), "strict")
+    stored = spark.createDataFrame([(41, "f", "{}", "r", None)], REJECT_SCHEMA)
+    publish_run(spark, root, {"rejects": stored})
+    for _ in range(2):
+        ingest_strict(spark, _records(spark), rs, root, STAGING_SCHEMA, MOVIE_HEADERS)
+    ids = sorted(r.id for r in read_published(spark, root, "rejects", REJECT_SCHEMA).collect())
+    assert ids[:2] == [41, ids[1]] and ids[1] >= 42 and len(set(ids)) == 3
+    assert latest_commit(spark, root)["next_ids"] == {"rejects": ids[-1] + 1}
 
 
 def test_reject_log_envelope_and_defaults(spark):
@@ -273,7 +298,7 @@ def test_publish_split_is_all_or_nothing_in_one_pass(spark):
     with pytest.raises(RuntimeError):
         publish_split(spark, root, rows, "table", tables, run_id="r2", on_step=fail)
     assert read_published(spark, root, "clean", "rank_num int").count() == 2
-    assert not os.path.exists(os.path.join(root, "clean", "run=r2"))
+    assert not [d for d in os.listdir(os.path.join(root, "clean")) if d.startswith("run=r2")]
     only_clean = rows.filter("table = 'clean'")
     publish_split(spark, root, only_clean, "table", tables, run_id="r3")
     assert read_published(spark, root, "clean", "rank_num int").count() == 4
@@ -351,3 +376,33 @@ def test_movie_files_are_read_by_header_name(spark):
             fh.write(content)
     rows = {r.Title: (r.Year, os.path.basename(r.file_path)) for r in read_movie_csv(spark, root).collect()}
     assert rows == {"A": ("1987", "movies 1.csv"), "B": ("1994", "movies [2].csv"), "C": (None, "a%20b.csv")}
+
+
+def test_streams_go_on_past_a_file_with_another_header(spark):
+    from rowgate.streaming.ingest import ingest_stream, read_stream_table, reload_rejects_stream
+
+    root = _scratch()
+    landing, target, checkpoint = (os.path.join(root, d) for d in ("landing", "target", "checkpoint"))
+    os.makedirs(landing)
+    # Made-up landed files: one lacks Metascore and has its columns in another order.
+    columns = ["row_id", *MOVIE_HEADERS]
+    row = dict(zip(columns, ["1", "57", "A", "Drama", "d", "x", "y", "1987", "103", "6.7", "41250", "12.5", "58"]))
+    for name, names in (("movies 1.csv", [c for c in reversed(columns) if c != "Metascore"]), ("movies [2].csv", columns)):
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(",".join(names) + "\n" + ",".join(row[n] for n in names) + "\n")
+    query = ingest_stream(spark, landing, columns, rules_from_spec(bundled_spec("movies"), "strict"), target, checkpoint,
+                          STAGING_SCHEMA, MOVIE_HEADERS, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert [r.title for r in read_stream_table(spark, target, "clean", ["title"]).collect()] == ["A"]
+    rejects = read_stream_table(spark, target, "rejects").collect()
+    assert [(os.path.basename(r.source_file), r.error_reason) for r in rejects] == [("movies 1.csv", "Missing Metascore")]
+
+    logs, audit = os.path.join(root, "logs"), os.path.join(root, "audit")
+    os.makedirs(logs)
+    for name, text in (("a.csv", "title,source_file,error_reason\nA,,bad\n"), ("b.csv", "title\nB\n")):
+        with open(os.path.join(logs, name), "w") as fh:
+            fh.write(text)
+    reload_rejects_stream(spark, logs, ["source_file", "title", "error_reason"], audit, os.path.join(root, "c2")).awaitTermination()
+    got = {(os.path.basename(r.source_file), r.raw_record, r.error_reason)
+           for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{audit}/batch=0").collect()}
+    assert got == {("", '{"source_file":"","title":"A","error_reason":"bad"}', "bad"), ("b.csv", '{"title":"B"}', "")}
