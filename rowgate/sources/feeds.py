@@ -86,7 +86,7 @@ def split_records(text: str) -> Iterator[tuple[int, str, list[str] | None]]:
 
 def whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The files under ``path`` as ``source_file`` and ``content``, their whole text; a file may have up to 2 GB."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    return (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
             .select(scanned_file().alias("source_file"), F.col("value").alias("content")))
 
 
