@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.llm.licenses import PHRASES, find_licenses, labels
 from rowgate.llm.line_chunks import without_repeated_lines
 from rowgate.llm.mixing import few_symbols, mix_sources, repeating_weights
 from rowgate.llm.near_duplicates import near_duplicates
@@ -86,3 +87,14 @@ def deduplicated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated passages of each document, and where each is kept."""
     return repeated_passages(read_documents(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document: where the plain phrases stand, all labels, and the best agreement."""
+    licenses = F.col("licenses")
+    phrases = F.filter(licenses, lambda f: f["notice"] < len(PHRASES))
+    return find_licenses(read_documents(spark, folder)).select(
+        "row.doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).cast("long").alias("first_word"), F.array_max(phrases["start"]).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(licenses).alias("labels"),
+        F.coalesce(F.array_max(licenses["share"]), F.lit(0.0)).alias("score"))
