@@ -141,8 +141,9 @@ def _ranked(placed: DataFrame) -> DataFrame:
         (F.col("run") - F.col("depth") + 1 + opening).cast("long").alias("arcs")), "stretches")
     while not left.filter("next IS NOT NULL").isEmpty():
         ahead = left.select(F.col("at").alias("next"), F.col("next").alias("after"), F.col("arcs").alias("more"))
-        left = staged(left.join(ahead, "next", "left").select(
-            "at", F.col("after").alias("next"), (F.col("arcs") + F.coalesce("more", F.lit(0))).alias("arcs")), "stretches")
+        # Stretches whose pointer has passed the end are left as they are: joined, they would share one empty key.
+        left = staged(left.join(ahead, "next").select("at", F.col("after").alias("next"), (F.col("arcs") + F.col("more")).alias("arcs"))
+                      .unionByName(left.filter("next IS NULL")), "stretches")
     n_arcs = placed.count() * 2
     return left.select("at.path", F.col("at.depth").alias("element"), (F.lit(n_arcs) - F.col("arcs")).alias("start"))
 

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.staging import pinned
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What stands between words: ASCII characters other than digits and letters, once A-Z are lower-cased.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -103,29 +101,28 @@ def find_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text_c
         F.array(*[F.struct(F.lit(w).alias("word"), F.lit(at).alias("place")) for w, at in p.items()]).alias("indexed"),
         F.array(*map(F.lit, n.key_words)).alias("key"), F.lit(n.key_start).alias("key_start")) for n, p in zip(notices, places)])
 
-    # Each step reads the one before as a column: inside the functions below it would be worked out for every word.
-    split = pinned(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                               words(docs[text_column]).alias("words")), "license_words")
-    hits = pinned(split.select("row", "words", F.array_compact(F.transform(
-        "words", lambda w, at: F.when(w.isin(indexed), at))).alias("hits")), "license_hits")
-    # A proposal is one number, so that repeated ones are found by hashing.
-    proposals = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda at: F.transform(
-        F.element_at(postings, F.get("words", at)),
-        lambda p: (at - p["place"]).cast("long") * len(notices) + p["notice"])))))
-    proposed = pinned(hits.select("row", "words", F.transform(proposals, lambda c: F.struct(
-        F.pmod(c, F.lit(len(notices))).cast("int").alias("notice"),
-        F.floor(c / len(notices)).cast("int").alias("start"))).alias("proposed")), "license_places")
-
-    def judged(c: Column) -> Column:
-        entry = F.get(entries, c["notice"])
-        agreeing = F.filter(entry["indexed"], lambda i: F.get("words", c["start"] + i["place"]) == i["word"])
-        begins = c["start"] + entry["key_start"]
-        complete = (begins >= 0) & (F.slice("words", F.greatest(begins, F.lit(0)) + 1, F.size(entry["key"])) == entry["key"])
-        return F.struct(c["notice"].alias("notice"), c["start"].alias("start"), F.when(
-            complete, F.size(agreeing) / F.size(entry["indexed"])).alias("share"))
-
-    return proposed.select("row", F.size("words").cast("long").alias("n_words"), F.filter(
-        F.transform("proposed", judged), lambda f: f["share"] >= LEAST_AGREEMENT).alias("licenses"))
+    def judged(text_words: Column, proposal: Column) -> Column:
+        notice, start = F.pmod(proposal, F.lit(len(notices))).cast("int"), F.floor(proposal / len(notices)).cast("int")
+        entry = F.get(entries, notice)
+        agreeing = F.filter(entry["indexed"], lambda i: F.get(text_words, start + i["place"]) == i["word"])
+        begins = start + entry["key_start"]
+        complete = (begins >= 0) & (F.slice(text_words, F.greatest(begins, F.lit(0)) + 1, F.size(entry["key"])) == entry["key"])
+        return F.struct(notice.alias("notice"), start.alias("start"),
+                        F.when(complete, F.size(agreeing) / F.size(entry["indexed"])).alias("share"))
+
+    def searched(text_words: Column) -> Column:
+        hits = F.array_compact(F.transform(text_words, lambda w, at: F.when(w.isin(indexed), at)))
+        # A proposal is one number, so that repeated ones are found by hashing.
+        proposals = F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda at: F.transform(
+            F.element_at(postings, F.get(text_words, at)),
+            lambda p: (at - p["place"]).cast("long") * len(notices) + p["notice"])))))
+        licenses = F.filter(F.transform(proposals, lambda c: judged(text_words, c)), lambda f: f["share"] >= LEAST_AGREEMENT)
+        return F.struct(F.size(text_words).cast("long").alias("n_words"), licenses.alias("licenses"))
+
+    # The words are the one value of a list: so they have a name below, and are neither split again nor copied.
+    found = F.get(F.transform(F.array(words(docs[text_column])), searched), F.lit(0))
+    return (docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), found.alias("found"))
+            .select("row", "found.n_words", "found.licenses"))
 
 
 def labels(found: Column, notices: tuple[Notice, ...] = NOTICES) -> Column:
