@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -63,6 +63,12 @@ def band_keys(coordinates: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of ids ``a``, ``b`` with the two shingle sets."""
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are at least ``percent`` similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,49 +80,111 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 near.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
+    near = _with_sets(pairs, sets).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return staged(near.repartition(8), "links")
+
+
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each pair of a leader ``a`` and a member ``b`` with the set sizes, whether they are ``near``, and the edits.
+
+    ``edits`` are 32-bit hashes of the shingles that only one of them has, or null where ``more`` is false.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for one, other, more in zip(batch.column("set_a"), batch.column("set_b"), batch.column("more").to_pylist()):
+                one, other = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
+                edits = np.setxor1d(one, other, assume_unique=True)
+                both = (len(one) + len(other) - len(edits)) // 2
+                found.append((len(one), len(other), len(edits), 100 * both >= percent * (both + len(edits)),
+                              (edits >> np.uint64(32)).astype(np.uint32).view(np.int32) if more else None))
+            columns = zip(*found) if found else [[]] * 5
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *[pa.array(list(c), t) for c, t in zip(columns, types)]],
+                                             ["a", "b", "size_a", "size_b", "n_edits", "near", "edits"])
+
+    return staged(_with_sets(pairs, sets).select("a", "b", "more", "set_a", "set_b").mapInArrow(
+        compare, "a long, b long, size_a long, size_b long, n_edits long, near boolean, edits array<int>"), "differences")
 
 
 def _linked(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of the rows linked to another row that shares a bucket.
 
-    Every round compares each bucket's leader with the others that are not yet in its component, and
-    takes the leader out.  That joins a large group in a few rounds without pairing all its members.
-    Pairs still open when they are few, or when a round finds nothing, are compared one by one, so
-    every pair of a bucket is either compared or already in one component.
+    All members of a bucket are compared with its first one, its leader.  Buckets with the same leader are one
+    group from there on.  What a group has left are pairs of which at least one side is not near the leader:
+    large families among them are joined by further leaders, and the other pairs are found by shared edits.
+    So every pair of a bucket is compared, already in one component, or proven to be no link.
+    """
+    leaders = buckets.groupBy("key").agg(F.min("id").alias("a"))
+    led = staged(buckets.join(leaders, "key").filter("id != a").select("a", F.col("id").alias("b")).distinct(), "led", narrow=True)
+    more = led.groupBy("a").count().select("a", (F.col("count") > 1).alias("more"))
+    members = _differences(led.join(more, "a"), sets, percent)
+    labels = _joined(buckets.sparkSession.createDataFrame([], "id long, component long"), members.filter("near").select("a", "b"))
+    members = members.filter("edits IS NOT NULL")
+    labels = _by_further_leaders(members, labels, sets, percent)
+    pairs = _sharing_edits(_labelled(members, labels), percent)
+    return _joined(labels, _compared(pairs, sets, percent))
+
+
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their component and whether it is their leader's (``inside``)."""
+    component = labels.withColumnRenamed("component", "found")
+    for end in "ab":
+        members = (members.join(component.withColumnRenamed("id", end), end, "left")
+                   .withColumn(f"component_{end}", F.coalesce("found", end)).drop("found"))
+    return members.withColumn("inside", F.col("component_a") == F.col("component_b"))
+
+
+def _by_further_leaders(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The labels after members outside their leader's component were compared with one of themselves.
+
+    A group goes on with another leader while the last one joined an eighth of its open members or more, so
+    large families are joined in few passes and none is paired member by member.
     """
-    labels = buckets.sparkSession.createDataFrame([], "id long, component long")
-    rows, first = buckets.count(), True
+    open_members = staged(_labelled(members.select("a", "b"), labels).filter("NOT inside").select("a", "b"), "open", narrow=True)
     while True:
-        labelled = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rank = F.col("id") if first else F.xxhash64("key", "id")
-        leaders = (labelled.groupBy("key").agg(
-            F.min(F.struct(rank.alias("rank"), "id", "component")).alias("leader"),
-            F.min("component").alias("low"), F.max("component").alias("high"))
-            .filter("low < high").select("key", "leader.id", "leader.component"))
-        led = staged(labelled.join(leaders.select("key", F.col("id").alias("leader"), F.col("component").alias("of")), "key"), "led", narrow=True)
-        links = staged(_compared(led.filter("component != of").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-                                 .distinct(), sets, percent), "links", narrow=True)
-        found = not links.isEmpty()
-        buckets = led.filter("id != leader").select("key", "id", "n_shingles")
-        labels = _joined(labels, links) if found else labels
-        labelled = staged(buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "open", narrow=True)
-        by_component = labelled.groupBy("key", "component").count()
-        n_open = by_component.groupBy("key").agg(
-            ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("n")).agg(F.sum("n")).first()[0]
-        if not n_open:
+        next_leader = open_members.groupBy("a").agg(F.min(F.struct(F.xxhash64("a", "b").alias("rank"), "b")).alias("next"),
+                                                    F.count(F.lit(1)).alias("n_open")).filter("n_open > 1")
+        compared = staged(open_members.join(next_leader.select("a", F.col("next.b").alias("leader"), "n_open"), "a").filter("b != leader"), "led", narrow=True)
+        pairs = compared.select(F.least("leader", "b").alias("a"), F.greatest("leader", "b").alias("b")).distinct()
+        links = _compared(pairs, sets, percent)
+        if links.isEmpty():
             return labels
-        if n_open <= 4 * rows or not (found or first):
-            one, other = (labelled.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n_shingles")])
-                          for side in "ab")
-            size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
-            pairs = (one.join(other, "key").filter("component_a < component_b")
-                     .filter(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-                     .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
-            return _joined(labels, staged(_compared(pairs, sets, percent), "links", narrow=True))
-        first = False
+        labels = _joined(labels, links)
+        hits = (compared.withColumns({"x": F.least("leader", "b"), "y": F.greatest("leader", "b")})
+                .join(links.select(F.col("a").alias("x"), F.col("b").alias("y"), F.lit(True).alias("hit")), ["x", "y"], "left"))
+        large = hits.groupBy("a", "n_open").agg(F.count("hit").alias("n")).filter("8 * n >= n_open").select("a")
+        open_members = staged(hits.filter("hit IS NULL").select("a", "b").join(large, "a", "left_semi"), "open", narrow=True)
+
+
+def _sharing_edits(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a group in different components that can still be links, by the edits that they share.
+
+    With D the edits that lead from the leader L to a set, two sets A and B are ``percent`` similar exactly if
+    A and B differ in at most s (|A| + |B|) shingles, s = (100 - percent) / (100 + percent), and so if D(A) and D(B)
+    share at least (e(A) + e(B)) / 2 edits, where e(X) = |D(X)| - s |X|.  One of these shared edits is then among
+    the first of both, whatever the order; the rarest go first, which most sets share with no other.
+    Always e >= -s |L|, and e > s |L| for sets that are not near L, which bounds the edits worth looking up.
+    """
+    share = (100 - percent) / (100 + percent)
+    open_groups = members.groupBy("a").agg(F.min("component_b").alias("low"), F.max("component_b").alias("high")).filter("low < high").select("a")
+    excess = F.col("n_edits") - share * F.col("size_b")
+    edits = staged(members.join(open_groups, "a", "left_semi").select(
+        "a", "b", "component_b", "inside", "n_edits", excess.alias("excess"), (share * F.col("size_a")).alias("margin"), F.explode("edits").alias("edit")), "edits")
+    common = edits.groupBy("a", "edit").agg(F.count(F.lit(1)).alias("n"), F.min("component_b").alias("low"), F.max("component_b").alias("high"))
+    in_order = Window.partitionBy("a", "b").orderBy("n", "edit")
+    ranked = (edits.join(common, ["a", "edit"]).withColumn("later", F.col("n_edits") - F.row_number().over(in_order) + 1)
+              .filter("low < high"))
+    # ``later`` edits, this one included, can still be shared; half the sum of both excesses must be.
+    tokens = staged(ranked.select("a", "edit", "b", "component_b", "inside", "excess", "later", F.explode(F.array(F.lit(True), F.lit(False))).alias("with_inside"), "margin")
+                    .filter("NOT (inside AND with_inside)")
+                    .filter(2 * F.col("later") + 0.01 >= F.col("excess") + F.when(F.col("with_inside"), -F.col("margin")).otherwise(F.col("margin"))), "tokens")
+    columns = ("b", "component_b", "excess", "later", "inside", "with_inside")
+    one, other = (tokens.select("a", "edit", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in (1, 2))
+    needed = F.col("excess_1") + F.col("excess_2") - 0.01
+    return (one.join(other, ["a", "edit"]).filter("with_inside_1 = inside_2 AND with_inside_2 = inside_1 AND component_b_1 < component_b_2")
+            .filter((2 * F.col("later_1") >= needed) & (2 * F.col("later_2") >= needed))
+            .select(F.least("b_1", "b_2").alias("a"), F.greatest("b_1", "b_2").alias("b")).distinct())
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -173,8 +241,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     classes = staged(sketched.filter("digest IS NOT NULL").groupBy("digest").agg(
         F.min("row_id").alias("id"), F.min(F.struct(doc_id.isNull().alias("none"), doc_id.alias("doc"), "row_id")).alias("first")), "classes", narrow=True)
 
-    keyed = classes.select("id").join(sketched.select(F.col("row_id").alias("id"), "n_shingles", "keys"), "id").select(
-        "id", "n_shingles", F.explode("keys").alias("key"))
+    keyed = classes.select("id").join(sketched.select(F.col("row_id").alias("id"), "keys"), "id").select(
+        "id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
     buckets = staged(keyed.join(shared, "key"), "buckets", narrow=True)
     texts = sketched.select(F.col("row_id").alias("id"), F.col("row").getField(text_column).alias("text"))
