@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from rowgate.llm.tokens import encoder
 
-_PARTS = "part long, name string, n_docs long, n_null_ids long, n_tokens long, id_bytes int"
+_PARTS = "part long, name string, n_docs long, n_null_ids long, n_tokens long, id_bytes long"
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
