@@ -5,12 +5,10 @@ their strict years are equal or their directors (stripped, lower-cased) are
 equal and non-empty.  Clusters are the connected components of these links.
 
 Rather than emitting every pair of a group, each record joins at most two
-*link groups* — (name, year) and (name, director) — and components are found
-by min-label propagation with pointer jumping over the record/group bipartite
-graph (see ``connected_components``).  Each round is a few joins and
-aggregations with partial aggregation, so a group holding a third of the rows
-is combined map-side; the labels are checkpointed every round to cut lineage.
-Rounds stop when no label changes.
+*link groups* — (name, year) and (name, director).  A group is known by its
+smallest row id, and a record that is in two groups links them, so the rounds
+that find components (see ``connected_components``) only handle the links
+between groups, not the records.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from rowgate.functions.text import collapse_spaces, strip_text
 from rowgate.operators.validation import annotate
 from rowgate.plans.validation import movie_rule_sets
 from rowgate.rules import STRICT
-from rowgate.session import shared_root
+from rowgate.session import new_work_dir
 from rowgate.sources.tables import read_movie_records
 
 SEP = "\u0001"
@@ -39,43 +37,63 @@ def link_groups(records: DataFrame) -> DataFrame:
     return base.select("row_id", F.explode(F.array_compact(F.array(by_year, by_director))).alias("link"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Size estimates start anew from the files.  Those of a checkpointed table are the products of its
+    joins' inputs, and double in length with every round.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """(row_id, cluster_id) with cluster_id the smallest row_id of the component.
 
-    Each round, a link group takes the smallest label of its members and a
-    record the smallest label of its groups; then the record also takes the
-    label that the record its new label names held (pointer jumping), which
-    settles long chains in far fewer rounds than plain propagation.  Labels are
-    always row ids of the same component and never grow, so when no label
-    falls the labels are constant on every component and equal its smallest
-    row id.  A large component makes its label a hot join key in the jump;
-    adaptive execution splits that key's partition.
+    Every link group is replaced by its smallest row id, and every record by the smallest of its groups
+    plus links from there to its other groups.  ``_smallest_reachable`` then settles the groups.  The joins
+    are merge joins, so that no table of labels is gathered on the driver, whatever its size.
+    """
+    members = _stored(memberships, "memberships")
+    groups = members.groupBy("link").agg(F.min("row_id").alias("group"))
+    records = _stored(members.join(groups.hint("merge"), "link").groupBy("row_id")
+                      .agg(F.min("group").alias("a"), F.collect_set("group").alias("groups")), "records")
+    links = records.filter(F.size("groups") > 1).select("a", F.explode("groups").alias("b")).filter("a != b").distinct()
+    labels = _smallest_reachable(links).withColumnRenamed("id", "a")
+    return (records.select("row_id", "a").join(labels.hint("merge"), "a", "left")
+            .select("row_id", F.coalesce("label", "a").alias("cluster_id")))
+
+
+def _smallest_reachable(links: DataFrame) -> DataFrame:
+    """(id, label) with label the smallest id reachable, for every id in the links ``a``, ``b``.
+
+    Each round, an id takes the smallest label among its neighbours and then the
+    label that the id its new label names held (pointer jumping), which settles
+    long chains in far fewer rounds than plain propagation.  Labels are always
+    ids of the same component and never grow, so when no label falls they are
+    constant on every component and equal its smallest id.
     """
-    spark = memberships.sparkSession
-    shared_root(spark)
-    members = memberships.checkpoint()
-    labels = members.select("row_id").distinct().withColumn("label", F.col("row_id")).checkpoint()
+    both = _stored(links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))),
+                   "links")
+    labels = _stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
+                     .select("id", F.least("id", "b").alias("label")), "labels")
     while True:
-        with_labels = members.join(labels, "row_id")
-        group_min = with_labels.groupBy("link").agg(F.min("label").alias("glabel"))
-        hop = (with_labels.join(group_min, "link").groupBy("row_id")
-               .agg(F.min("glabel").alias("hop"), F.min("label").alias("old")))
-        # The jump reads the previous round's stored labels, not this round's,
-        # so nothing is computed twice; a stored label never exceeds its row id.
-        target = labels.select(F.col("row_id").alias("target"), F.col("label").alias("jump"))
-        new = (hop.join(target, hop["hop"] == target["target"], "left")
-               .select("row_id", F.least("hop", F.coalesce("jump", "hop")).alias("label"), "old")
-               .checkpoint())
-        fell = new.filter(F.col("label") < F.col("old")).limit(1).count()
-        labels = new.select("row_id", "label")
-        if fell == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
+        near = (both.join(labels.hint("merge"), both["b"] == labels["id"])
+                .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near")))
+        hop = labels.join(near.hint("merge"), "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("hop"))
+        target = labels.select(F.col("id").alias("hop"), F.col("label").alias("jump"))
+        new = _stored(hop.join(target.hint("merge"), "hop")
+                      .select("id", F.least("hop", "jump").alias("label"), "old"), "labels")
+        labels = new.select("id", "label")
+        if new.filter(F.col("label") < F.col("old")).isEmpty():
+            return labels
 
 
 def movie_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster id (smallest member row_id) and size for every strict-valid record."""
     records = read_movie_records(spark, folder)
     valid = annotate(records, movie_rule_sets(spark, folder)["strict"]).filter(F.col("is_valid"))
-    labels = connected_components(link_groups(valid))
+    labels = _stored(connected_components(link_groups(valid)), "clusters")
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "cluster_id").select("row_id", "cluster_id", "cluster_size")
+    return labels.join(sizes.hint("merge"), "cluster_id").select("row_id", "cluster_id", "cluster_size")

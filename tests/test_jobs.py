@@ -73,6 +73,16 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_of_a_long_chain_keep_small_size_estimates_and_broadcast_nothing(spark):
+    # Made-up chain: each record shares one group with the record before it and one with the next.
+    chain = spark.range(300).selectExpr("id AS row_id", "explode(array(id, id + 1)) AS n").selectExpr("row_id", "'g' || n AS link")
+    out = clusters.connected_components(chain)
+    assert {(r.row_id, r.cluster_id) for r in out.collect()} == {(i, 0) for i in range(300)}
+    plan = out._jdf.queryExecution()
+    assert "Broadcast" not in plan.executedPlan().toString()
+    assert int(plan.optimizedPlan().stats().sizeInBytes()).bit_length() < 100
+
+
 def test_identity_clusters_on_odd_data(spark, odd):
     out = clusters.movie_identity_clusters(spark, odd)
     rows = out.collect()
