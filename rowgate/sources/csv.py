@@ -2,9 +2,9 @@
 
 Options match the files these jobs write: double-quote quoting with doubled
 inner quotes, quoted newlines allowed, nothing trimmed, every cell read as
-text.  ``multiLine`` makes a file a single split, so throughput comes from
-many files (a landing folder), not from splitting one file; pass
-``multi_line=False`` for inputs known to hold no quoted newlines.
+text.  ``multiLine`` makes a file a single split, so one task parses it; pass
+``multi_line=False`` for inputs known to hold no quoted newlines.  The records
+of large files are spread over the cores once they are parsed.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+LARGE_FILE_BYTES = 64 << 20  # the records of a larger file are spread over the cores
+
 
 def scanned_file() -> Column:
     """The path of the file a row came from, as its name is written on disk."""
@@ -64,7 +66,7 @@ def read_reject_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The header names of every CSV file under ``path``: (file_path, names).
+    """The header names and size of every CSV file under ``path``: (file_path, names, file_size).
 
     Files are read as lines; the header is the first line of the split that
     starts at offset 0, picked with min_by over a per-partition sequence
@@ -72,15 +74,16 @@ def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
              .select(F.col("value"), scanned_file().alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("block_start"))
+                     F.col("_metadata.file_block_start").alias("block_start"),
+                     F.col("_metadata.file_size").alias("file_size"))
              .filter(F.col("block_start") == 0)
              .withColumn("seq", F.monotonically_increasing_id()))
-    first = lines.groupBy("file_path").agg(F.min_by("value", "seq").alias("header"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "seq").alias("header"), F.max("file_size").alias("file_size"))
     # Split on commas outside double quotes, then unquote each name.
     raw = F.split(F.regexp_replace(F.col("header"), "^\\x{feff}", ""), ',(?=(?:[^"]*"[^"]*")*[^"]*$)')
     names = F.transform(raw, lambda n: F.regexp_replace(
         F.regexp_replace(F.regexp_replace(n, "\r$", ""), '^"|"$', ""), '""', '"'))
-    return first.select("file_path", names.alias("names"))
+    return first.select("file_path", names.alias("names"), "file_size")
 
 
 def as_written(path: str) -> str:
@@ -101,7 +104,8 @@ def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence
     which Spark's own file listing already holds on the driver, are collected.
     Each row carries ``file_path`` and, under ``names_column``, the names of its file's header.
     """
-    layouts = (file_headers(spark, path).groupBy("names")
+    large = F.lit(multi_line) & (F.col("file_size") > LARGE_FILE_BYTES)
+    layouts = (file_headers(spark, path).groupBy("names", large.alias("large"))
                .agg(F.collect_list("file_path").alias("files"))
                .collect())
     if columns is None:
@@ -113,6 +117,8 @@ def read_by_header(spark: SparkSession, path: str | list[str], columns: Sequence
         # header fails on file names with brackets.
         scan = read_csv(spark, [as_written(f) for f in layout["files"]], multi_line, recursive=False,
                         schema=", ".join(f"`{k}` STRING" for k in range(len(names))))
+        if layout["large"]:  # parsed by one task a file; what follows is shared by all
+            scan = scan.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
         part = scan.select(*[(F.col(f"`{names.index(c)}`") if c in names else F.lit(None).cast("string")).alias(c)
                              for c in columns], F.col("__file").alias("file_path"),
                            *([F.array(*map(F.lit, names)).alias(names_column)] if names_column else []))

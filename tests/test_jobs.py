@@ -349,6 +349,19 @@ def test_stream_ingest_writes_each_record_once_across_restarts(spark):
     assert outcomes == [(1, "loaded", ""), (2, "rejected", "Missing Revenue"), (3, "loaded", "")]
 
 
+def test_records_of_a_large_file_are_spread_after_parsing(spark, monkeypatch):
+    root = _scratch()
+    # Made-up file with a quoted newline in every record, so that one task must parse it.
+    with open(os.path.join(root, "a.csv"), "w") as fh:
+        fh.write("id,Title\n" + "".join(f'{i},"line one\nline two"\n' for i in range(400)))
+    monkeypatch.setattr(csv_source, "LARGE_FILE_BYTES", 1000)
+    records = csv_source.read_by_header(spark, root, ["id", "Title"])
+    tasks = records.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(r.id) for r in tasks) == list(range(400))
+    assert {r.Title for r in tasks} == {"line one\nline two"}
+    assert len({r.task for r in tasks}) > 1
+
+
 def test_read_by_header_maps_reordered_and_missing_columns(spark):
     root = _scratch()
     # Made-up files: the same columns in two orders, and one lacking a column.
